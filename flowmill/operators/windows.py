@@ -49,13 +49,13 @@ def session_aggregate(df: DataFrame, keys: Sequence[str], ms: str, gap_ms: int,
                       aggs: Sequence[Column]) -> DataFrame:
     """Aggregate per key over sessions: rows at most ``gap_ms`` apart share a session.
 
-    Spark's ``session_window`` closes a session when the next row is at
-    least the gap away, so the gap passed to it is one millisecond more.
-    Adds ``session_start_ms`` and ``session_end_ms`` (the last row's time
-    plus the gap, plus one).
+    Spark's ``session_window`` keeps a row exactly one gap after the last
+    in the same session, which is the rule wanted here. Adds
+    ``session_start_ms`` and ``session_end_ms`` (the last row's time plus
+    the gap).
     """
     ts = F.timestamp_millis(F.col(ms))
-    sw = F.session_window(ts, f"{gap_ms + 1} milliseconds")
+    sw = F.session_window(ts, f"{gap_ms} milliseconds")
     out = df.groupBy(*keys, sw.alias("__session")).agg(*aggs)
     return (out.withColumn("session_start_ms", F.unix_millis(F.col("__session.start")))
             .withColumn("session_end_ms", F.unix_millis(F.col("__session.end")))
