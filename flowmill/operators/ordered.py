@@ -95,3 +95,20 @@ def quantile_block(df: DataFrame, column: str, blocks: int = 64, rel_error: floa
     for i in range(len(bounds) - 1, -1, -1):
         expr = F.when(c < F.lit(bounds[i]), F.lit(i)).otherwise(expr)
     return F.when(c.isNull(), F.lit(-1)).otherwise(expr)
+
+
+def add_running_max_before(df: DataFrame, value: str, order: Sequence[Column | str], block: Column,
+                           keys: Sequence[str] = (), name: str = "max_before") -> DataFrame:
+    """Add ``name``: the largest ``value`` among the key's rows strictly before this one in ``order``.
+
+    Null for the first row. Earlier blocks contribute one maximum each;
+    inside a block a running window supplies the rest.
+    """
+    b = df.withColumn(_BLOCK, block)
+    per_block = b.groupBy(*keys, _BLOCK).agg(F.max(value).alias("__part"))
+    earlier = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*keys, _BLOCK, F.max("__part").over(earlier).alias("__carry"))
+    inside = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (b.join(carry, [*keys, _BLOCK])
+            .withColumn(name, F.greatest(F.max(value).over(inside), F.col("__carry")))
+            .drop(_BLOCK, "__carry"))

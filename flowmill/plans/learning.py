@@ -492,3 +492,22 @@ def tree_rule_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     test = vectors(spark, folder).where(F.col("set") == "test")
     scored = test.withColumn("prediction", F.when(F.col("features")[0] > 0, F.lit(1.0)).otherwise(F.lit(0.0)))
     return error_rate(scored, "label", "prediction")
+
+
+LIBSVM_TRAINING_READ_SQL = SVM_TSV_INGEST_SQL.replace(
+    "SELECT path, line_no, CAST(", "SELECT CAST(", 1)
+
+
+def libsvm_training_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the dirty-TSV training rows as LIBSVM text, then read them back with the LIBSVM source.
+
+    Returns ``label, features`` (features as a dense array of the widest
+    row's length; LIBSVM leaves zeros out, so they come back as zeros).
+    """
+    from flowmill.sources.connectors import read_libsvm, write_libsvm
+    rows = svm_rows(spark, folder)
+    width = rows.agg(F.max(F.size("features"))).collect()[0][0] or 0
+    base = run_dir(spark, "libsvm")
+    write_libsvm(rows.select("label", "features"), f"{base}/data")
+    back = read_libsvm(spark, f"{base}/data", num_features=width)
+    return back.select("label", vector_to_array("features").alias("features"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowmill.operators.aggregate import count_distinct, reduce_by_key, sorted_value_lists, top_k
 from flowmill.operators.ingest import TICK_COLUMNS, VALID, parse_ticks, write_with_quarantine
 from flowmill.operators.relational import grid_counts, route_outputs, sample_rows, split_route
+from flowmill.operators.ordered import add_running_max_before
 from flowmill.operators.windows import tumbling_start, window_aggregate
 from flowmill.operators.ingest import parse_tuple_text, tuple_text
 from flowmill.session import read_table, run_dir
@@ -368,3 +369,32 @@ def partition_user_function(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PARTITION_USER_FUNCTION_SQL = TICK_VOLUME_BY_CODE_SQL
+
+
+LATE_TICK_WINDOWS_SQL = _with_ticks("""
+SELECT code, event_ms - (event_ms % 3000) AS window_start_ms, event_ms - (event_ms % 3000) + 3000 AS window_end_ms,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
+FROM (SELECT *, max(event_ms) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000
+                  AS watermark FROM ticks)
+WHERE watermark IS NULL OR event_ms - (event_ms % 3000) + 3000 > watermark
+GROUP BY 1, 2, 3
+""")
+
+
+def late_tick_windows(spark: SparkSession, folder: str, size_ms: int = 3_000, delay_ms: int = 10_000) -> DataFrame:
+    """Tick windows under a bounded-delay watermark, replaying the feed in arrival (``line_id``) order.
+
+    The watermark on arrival of a tick is the largest event time seen before
+    it minus ``delay_ms``; a tick whose window has already ended by then is
+    dropped, as an event-time stream that advances its watermark on every
+    record would drop it. The running maximum is computed block-wise over
+    ``line_id`` ranges, so the replay is parallel.
+    """
+    ticks = valid_ticks(spark, folder).select("line_id", "code", "event_ms", "volume")
+    marked = add_running_max_before(ticks, "event_ms", ["line_id"], F.floor(F.col("line_id") / 65536))
+    start = tumbling_start("event_ms", size_ms)
+    kept = marked.where(F.col("max_before").isNull() | (start + size_ms > F.col("max_before") - delay_ms))
+    return (kept.groupBy("code", start.alias("window_start_ms"))
+            .agg(F.sum("volume").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("ticks"))
+            .select("code", "window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"),
+                    "volume", "ticks"))
