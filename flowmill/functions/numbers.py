@@ -32,6 +32,9 @@ def strict_decimal(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+WHITE_SPACE = " \t\n\u000B\f\r"
+
+
 def strip_space(text: Column | str) -> Column:
-    """``text`` without surrounding white space (not only blanks, as ``trim`` does)."""
-    return F.regexp_replace(_col(text), "^\\s+|\\s+$", "")
+    """``text`` without surrounding white space (not only blanks, as ``trim`` does), in linear time."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))

@@ -61,39 +61,42 @@ def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
     instant, read as UTC; ``event_ms`` is computed from the digits rather than
     parsed through a zone-dependent formatter.
     Adds ``wind_code, code, time_text, event_ms, price, volume, side,
-    function_code`` and ``is_valid`` to the input columns.
+    function_code`` and ``is_valid`` to the input columns; the typed
+    fields are meaningful only where ``is_valid`` holds.
+
+    All fields are derived inside one lambda over the split line and
+    expanded with ``inline``, so each line is split once, and a later filter
+    on ``is_valid`` cannot be pushed back into (and repeated inside) the
+    parse.
     """
     text = strip_space(F.col(line))
-    f = F.split(text, ",", -1)
-
-    def field(i: int) -> Column:
-        return F.get(f, i)
-
-    time9 = F.lpad(field(3), 9, "0")
-    hh, mi, ss, ms = (F.substring(time9, 1, 2).cast("int"), F.substring(time9, 3, 2).cast("int"),
-                      F.substring(time9, 5, 2).cast("int"), F.substring(time9, 7, 3).cast("int"))
-    day = F.try_to_date(field(2), "yyyyMMdd")
-    shape_ok = F.coalesce(text.rlike(TICK_LINE_PATTERN), F.lit(False))
-    longs = [strict_int(field(i), "bigint") for i in (1, 4, 5, 6, 7, 8, 11, 12, 13)]
-    numbers_ok = F.lit(True)
-    for c in longs + [strict_int(field(9), "int")]:
-        numbers_ok = numbers_ok & c.isNotNull()
-    time_ok = (hh < 24) & (mi < 60) & (ss < 60) & day.isNotNull()
-    event_ms = (F.unix_date(day).cast("bigint") * 86_400_000 + hh * 3_600_000
-                + mi * 60_000 + ss * 1_000 + ms)
-    ok = shape_ok & F.coalesce(numbers_ok & time_ok, F.lit(False))
-    return lines.select(
-        "*",
-        F.when(ok, field(0)).alias("wind_code"),
-        F.when(ok, strict_int(field(1), "bigint")).alias("code"),
-        F.when(ok, event_ms.cast("bigint")).alias("event_ms"),
-        F.when(ok, F.concat(field(2), time9)).alias("time_text"),
-        F.when(ok, strict_int(field(6), "bigint")).alias("price"),
-        F.when(ok, strict_int(field(7), "bigint")).alias("volume"),
-        F.when(ok, strict_int(field(9), "int")).alias("side"),
-        F.when(ok, field(10)).alias("function_code"),
-        ok.alias(VALID),
-    )
+    pieces = F.array(F.struct(text.alias("t"), F.split(text, ",", -1).alias("f")))
+
+    def typed(p: Column) -> Column:
+        t, f = p.getField("t"), p.getField("f")
+
+        def field(i: int) -> Column:
+            return F.get(f, i)
+
+        time9 = F.lpad(field(3), 9, "0")
+        hh, mi, ss, ms = (F.substring(time9, 1, 2).cast("int"), F.substring(time9, 3, 2).cast("int"),
+                          F.substring(time9, 5, 2).cast("int"), F.substring(time9, 7, 3).cast("int"))
+        day = F.try_to_date(field(2), "yyyyMMdd")
+        fits = F.lit(True)
+        for i in (1, 4, 5, 6, 7, 8, 11, 12, 13):
+            fits = fits & field(i).try_cast("bigint").isNotNull()
+        fits = fits & field(9).try_cast("int").isNotNull()
+        ok = F.coalesce(t.rlike(TICK_LINE_PATTERN) & fits & (hh < 24) & (mi < 60) & (ss < 60) & day.isNotNull(),
+                        F.lit(False))
+        event_ms = (F.unix_date(day).cast("bigint") * 86_400_000 + hh * 3_600_000 + mi * 60_000
+                    + ss * 1_000 + ms)
+        return F.struct(
+            field(0).alias("wind_code"), field(1).try_cast("bigint").alias("code"),
+            event_ms.cast("bigint").alias("event_ms"), F.concat(field(2), time9).alias("time_text"),
+            field(6).try_cast("bigint").alias("price"), field(7).try_cast("bigint").alias("volume"),
+            field(9).try_cast("int").alias("side"), field(10).alias("function_code"), ok.alias(VALID))
+
+    return lines.select("*", F.inline(F.transform(pieces, typed)))
 
 
 # ---------------------------------------------------------------- sensor lines
