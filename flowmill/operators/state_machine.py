@@ -39,8 +39,8 @@ PROTOCOL_STATES = ["Initial", "W", "X", "Y", "Z"]
 PROTOCOL_EVENTS = ["a", "b", "c", "d", "e", "f", "g"]
 
 
-def _tables(transitions: Mapping[tuple[str, str], str], states: Sequence[str], events: Sequence[str],
-            initial: str, terminal: str) -> tuple[list[int], list[bool]]:
+def transition_tables(transitions: Mapping[tuple[str, str], str], states: Sequence[str],
+                      events: Sequence[str], initial: str, terminal: str) -> tuple[list[int], list[bool]]:
     """Flat next-state and legality tables indexed by ``state * len(events) + event``."""
     index = {s: i for i, s in enumerate(states)}
     nxt, legal = [], []
@@ -67,7 +67,7 @@ def check_transitions(events: DataFrame, key: str, order: str, event: str,
     ``event`` holds names from ``event_names``. ``state`` is the state
     before the illegal event.
     """
-    nxt, legal = _tables(transitions, states, event_names, initial, terminal)
+    nxt, legal = transition_tables(transitions, states, event_names, initial, terminal)
     n_events = len(event_names)
     next_table = F.array(*[F.lit(v) for v in nxt])
     legal_table = F.array(*[F.lit(v) for v in legal])

@@ -141,15 +141,19 @@ FROM walk WHERE illegal
 """).replace("WITH frames AS", "WITH RECURSIVE frames AS", 1)
 
 
-def alerts_with_reports(events: DataFrame) -> DataFrame:
-    """Alerts for illegal protocol events, with their ``ALERT`` report lines."""
-    alerts = check_transitions(events, "address", "frame_offset", "event_type")
+def report_columns(alerts: DataFrame) -> DataFrame:
+    """Alerts with their ``ALERT <dotted address> : <state> -> <event>`` report lines."""
     return alerts.select(
         "frame_offset", "address", "state", "event_type",
         F.concat(F.lit("ALERT "), dotted_ipv4("address"), F.lit(" : "), "state", F.lit(" -> "),
                  "event_type").alias("report"))
 
 
+def alerts_with_reports(events: DataFrame) -> DataFrame:
+    """Alerts for illegal protocol events, with their ``ALERT`` report lines."""
+    return report_columns(check_transitions(events, "address", "frame_offset", "event_type"))
+
+
 def state_machine_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Check each address's events (in offset order) against the transition table."""
     return alerts_with_reports(valid_events(spark, folder))

@@ -8,6 +8,8 @@ same checkpoint resumes where the last run stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +85,61 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     base = run_dir(spark, "streaming_word_count")
     run_word_counts(table_stream(spark, folder, "text_files"), f"{base}/out", f"{base}/checkpoint")
     return read_word_counts(spark, f"{base}/out")
+
+
+# ---------------------------------------------------------------- keyed-state streams
+
+def frame_alerts_stream(frames: DataFrame) -> DataFrame:
+    """Transition alerts with report lines from a stream of raw frames."""
+    from flowmill.operators.ingest import decode_frames
+    from flowmill.plans.frames import report_columns
+    from flowmill.streaming.stateful import transition_alerts_stream
+    events = decode_frames(frames).where(F.col(VALID)).select("address", "frame_offset", "event_type")
+    return report_columns(transition_alerts_stream(events, "address", "frame_offset", "event_type"))
+
+
+def state_machine_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Check each address's protocol events against the transition table, reading the frame log as a stream.
+
+    The address state lives in the state store under the run's checkpoint,
+    so a restart continues without lost or repeated alerts. Alerts are
+    written as report text lines and as a table, which is read back.
+    """
+    base = run_dir(spark, "state_machine_alerts")
+    alerts = frame_alerts_stream(table_stream(spark, folder, "event_frames"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("error").parquet(f"{base}/alerts/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        batch.select("report").write.mode("error").text(f"{base}/reports/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+    query = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
+             .foreachBatch(write_batch).trigger(availableNow=True).start())
+    run_available(query)
+    return read_once_per_batch(spark, f"{base}/alerts", ["frame_offset"]).select(
+        "frame_offset", "address", "state", "event_type", "report")
+
+
+def read_once_per_batch(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """Rows of an append-mode ``foreachBatch`` output, one attempt per batch kept."""
+    rows = spark.read.parquet(out)
+    first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(first, ["batch", "attempt"]).drop("batch", "attempt")
+
+
+def grades_salaries_join(spark: SparkSession, folder: str, size_ms: int = 2_000, delay: str = "1 hour") -> DataFrame:
+    """Every grade and salary of the same name in the same 2-second window, joining the two feeds as streams.
+
+    Both streams are watermarked with ``delay``; rows arriving later than
+    that behind the newest event would be dropped, so ``delay`` must cover
+    the feeds' lateness. Pairs are appended to a Parquet folder and read back.
+    """
+    from flowmill.streaming.stateful import window_join_stream
+    base = run_dir(spark, "grades_salaries_join")
+    g = table_stream(spark, folder, "grades").select("name", "grade", F.col("ts_ms").alias("grade_ts_ms"))
+    s = table_stream(spark, folder, "salaries").select("name", "salary", F.col("ts_ms").alias("salary_ts_ms"))
+    pairs = window_join_stream(g, s, "name", "grade_ts_ms", "salary_ts_ms", size_ms, delay).select(
+        "name", "window_start_ms", "grade", "salary", "grade_ts_ms", "salary_ts_ms")
+    query = (pairs.writeStream.format("parquet").option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start(f"{base}/out"))
+    run_available(query)
+    return spark.read.parquet(f"{base}/out")

@@ -28,6 +28,8 @@ JOBS = [
     (ticks.partition_user_function, ticks.PARTITION_USER_FUNCTION_SQL),
     (streams.trade_volume_windows, ticks.TRADE_VOLUME_WINDOWS_SQL),
     (streams.streaming_word_count, text_files.STREAMING_WORD_COUNT_BATCH_SQL),
+    (streams.state_machine_alerts, frames.STATE_MACHINE_ALERTS_SQL),
+    (streams.grades_salaries_join, feeds.GRADES_SALARIES_JOIN_SQL),
     (sensors.sensor_counts_ingest, sensors.SENSOR_COUNTS_INGEST_SQL),
     (sensors.sensor_car_counts, sensors.SENSOR_CAR_COUNTS_SQL),
     (sensors.sensor_cars_expanded, sensors.SENSOR_CARS_EXPANDED_SQL),
