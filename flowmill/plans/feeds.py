@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.operators.ordered import add_positions, time_block
-from flowmill.operators.relational import cogroup
+from flowmill.operators.relational import cogroup, expand_range
 from flowmill.operators.windows import tumbling_start
 from flowmill.session import read_table
 
@@ -134,3 +134,14 @@ def grades_salaries_join(spark: SparkSession, folder: str, size_ms: int = 2_000)
     s = read_table(spark, folder, "salaries").select("name", "salary", F.col("ts_ms").alias("salary_ts_ms"))
     return window_join(g, s, "name", "grade_ts_ms", "salary_ts_ms", size_ms).select(
         "name", "window_start_ms", "grade", "salary", "grade_ts_ms", "salary_ts_ms")
+
+
+GRADE_LADDER_SQL = """
+SELECT name, ts_ms, CAST(unnest(range(grade, 6)) AS INTEGER) AS v FROM grades WHERE grade <= 5
+"""
+
+
+def grade_ladder(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
+    """Each grade ``g`` expanded to the values ``g .. top``, keeping the name; above ``top`` or null gives none."""
+    rows = read_table(spark, folder, "grades")
+    return expand_range(rows, F.col("grade"), F.lit(top), "v").select("name", "ts_ms", F.col("v").cast("int"))

@@ -79,6 +79,7 @@ JOBS = [
     (feeds.grades_salaries_right, feeds.GRADES_SALARIES_RIGHT_SQL),
     (feeds.grades_salaries_cogroup, feeds.GRADES_SALARIES_COGROUP_SQL),
     (feeds.grades_salaries_join, feeds.GRADES_SALARIES_JOIN_SQL),
+    (feeds.grade_ladder, feeds.GRADE_LADDER_SQL),
     (learning.credit_ingest, learning.CREDIT_INGEST_SQL),
     (learning.credit_class_summary, learning.CREDIT_CLASS_SUMMARY_SQL),
     (learning.credit_balance_describe, learning.CREDIT_BALANCE_DESCRIBE_SQL),
