@@ -159,6 +159,8 @@ def credit_risk_forest(spark: SparkSession, folder: str, seed: int = 5043) -> Da
     scored = _positive_score(model.transform(test))
     auc = exact_auc(scored, "score", F.col("label") == 1).collect()[0]["auc"]
     m = regression_metrics(scored, "prediction", "label").collect()[0]
+    train.unpersist()
+    test.unpersist()
     return spark.createDataFrame(
         [(auc, m["mse"], m["mae"], m["rmse"], m["r2"], m["explained_variance"], int(m["rows"]))],
         "auc double, mse double, mae double, rmse double, r2 double, explained_variance double, test_rows bigint")
@@ -179,6 +181,7 @@ def credit_forest_cv(spark: SparkSession, folder: str, seed: int = 5043) -> Data
     best = max(range(len(grid)), key=lambda i: (cv.avgMetrics[i], -i))
     test_auc = exact_auc(_positive_score(cv.bestModel.transform(test)), "score",
                          F.col("label") == 1).collect()[0]["auc"]
+    train.unpersist()
     rows = [(int(m[forest.maxBins]), int(m[forest.maxDepth]), int(m[forest.numTrees]), str(m[forest.impurity]),
              float(cv.avgMetrics[i]), i == best, test_auc) for i, m in enumerate(grid)]
     return spark.createDataFrame(rows, "max_bins int, max_depth int, num_trees int, impurity string, "
@@ -272,6 +275,7 @@ def demand_regression_tuned(spark: SparkSession, folder: str, seed: int = 42) ->
     best = min(range(len(grid)), key=lambda i: (model.validationMetrics[i], i))
     rmse = RegressionEvaluator(labelCol="cnt", metricName="rmse").evaluate(model.bestModel.transform(test))
     mean = train.agg(F.avg("cnt")).collect()[0][0]
+    train.unpersist()
     base = test.agg(F.sqrt(F.avg((F.col("cnt") - F.lit(mean)) ** 2)).alias("b"), F.count(F.lit(1)).alias("n")) \
         .collect()[0]
     chosen = grid[best]

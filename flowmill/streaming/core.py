@@ -74,12 +74,18 @@ def running_counts_stream(stream: DataFrame, key: str) -> DataFrame:
     return out.withColumnRenamed("key", key)
 
 
-def write_updates(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
-    """Run an update-mode query into ``out/batch=<id>/attempt=<uuid>``, one new folder per batch attempt."""
+def write_updates(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",
+                  output_mode: str = "update") -> StreamingQuery:
+    """Run a query into ``out/batch=<id>/attempt=<uuid>``, one new folder per batch attempt.
+
+    ``output_mode`` is ``update`` (changed rows per batch; read with
+    :func:`read_latest`) or ``complete`` (the whole result per batch, as
+    session windows require; read with :func:`read_last_batch`).
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("error").format(fmt).save(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
-    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
             .foreachBatch(write_batch).trigger(availableNow=True).start())
 
 
@@ -92,3 +98,13 @@ def read_latest(spark: SparkSession, out: str, keys: Sequence[str], fmt: str = "
     rows = reader.load(out)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch", "attempt")
+
+
+def read_last_batch(spark: SparkSession, out: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+    """The rows of the newest batch (one attempt) written by :func:`write_updates` in complete mode."""
+    reader = spark.read.format(fmt)
+    if schema:
+        reader = reader.schema(schema + ", batch bigint, attempt string")
+    rows = reader.load(out)
+    last = rows.groupBy("batch", "attempt").count().orderBy(F.col("batch").desc(), "attempt").limit(1)
+    return rows.join(last.select("batch", "attempt"), ["batch", "attempt"]).drop("batch", "attempt")

@@ -108,3 +108,37 @@ def test_window_join_stream_keeps_every_pair(spark, sf001, tmp_path):
     run_available(query)
     cols = ["name", "window_start_ms", "grade", "salary", "grade_ts_ms", "salary_ts_ms"]
     assert _rows(spark.read.parquet(f"{tmp_path}/out"), cols) == _rows(feeds.grades_salaries_join(spark, sf001), cols)
+
+
+def _updates_in_two_runs(spark, make_stream, source, files, out, checkpoint, keys, mode="update"):
+    from flowmill.streaming.core import read_last_batch, read_latest, write_updates
+    half = len(files) // 2
+    for batch in (files[:half], files[half:]):
+        for path in batch:
+            for name in sorted(glob.glob(f"{path}/*.parquet")):
+                spark.read.parquet(name).write.mode("append").parquet(source)
+        run_available(write_updates(make_stream(), out, checkpoint, output_mode=mode))
+    return read_latest(spark, out, keys) if mode == "update" else read_last_batch(spark, out)
+
+
+def test_window_streams_equal_batch(spark, sf001, tmp_path):
+    from flowmill.streaming.windows import session_stream, window_stream
+    readings = sensors.valid_readings(spark, sf001)
+    files = _split_into_files(readings, "recv_ms", 4, f"{tmp_path}/parts")
+    source = f"{tmp_path}/source"
+    aggs = [F.sum("car_count").cast("bigint").alias("cars"), F.count(F.lit(1)).alias("readings")]
+    tumbling = _updates_in_two_runs(
+        spark, lambda: window_stream(folder_stream(spark, source, readings.schema, 1), ["sensor_id"], "recv_ms",
+                                     5000, aggs),
+        source, files, f"{tmp_path}/out", f"{tmp_path}/cp", ["sensor_id", "window_start_ms"])
+    cols = ["sensor_id", "window_start_ms", "cars", "readings"]
+    assert _rows(tumbling, cols) == _rows(sensors.sensor_car_counts(spark, sf001), cols)
+
+    sessions = _updates_in_two_runs(
+        spark, lambda: session_stream(folder_stream(spark, source, readings.schema, 1), ["sensor_id"], "recv_ms", 3,
+                                      [F.min("recv_ms").alias("first_ms"), F.max("recv_ms").alias("last_ms"),
+                                       *aggs]),
+        f"{tmp_path}/source2", files, f"{tmp_path}/out2", f"{tmp_path}/cp2", ["sensor_id", "session_start_ms"],
+        mode="complete")
+    cols = ["sensor_id", "first_ms", "last_ms", "cars", "readings"]
+    assert _rows(sessions, cols) == _rows(sensors.sensor_sessions(spark, sf001), cols)
