@@ -18,7 +18,7 @@ from flowmill.operators.state_machine import check_transitions
 from flowmill.operators.user_functions import async_enrich, dotted_ipv4_series, register_sql_function
 from flowmill.session import read_table, run_dir
 
-# Decoded valid frames in DuckDB: the reference statement of the frame decoder.
+# Decoded valid frames in DuckDB: the SQL statement of the frame decoder.
 DECODED_FRAMES_SQL = """
 SELECT frame_offset, kafka_partition, payload,
        CAST(CASE WHEN ua >= 2147483648 THEN CAST(ua AS BIGINT) - 4294967296 ELSE ua END AS INTEGER) AS address,

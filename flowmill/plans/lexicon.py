@@ -9,7 +9,7 @@ from flowmill.operators.ingest import LEXICON_COLUMNS, VALID, parse_lexicon, wri
 from flowmill.operators.ordered import add_positions
 from flowmill.session import read_table, run_dir
 
-# Valid lexicon rows in DuckDB: the reference statement of the lexicon parse.
+# Valid lexicon rows in DuckDB: the SQL statement of the lexicon parse.
 VALID_LEXICON_SQL = r"""
 SELECT trim(f[1]) AS word, CAST(f[2] AS DOUBLE) AS valence, CAST(f[3] AS DOUBLE) AS valence_sd,
        CAST(f[4] AS DOUBLE) AS arousal, CAST(f[5] AS DOUBLE) AS arousal_sd

@@ -20,7 +20,7 @@ from flowmill.operators.windows import sliding_starts
 from flowmill.plans.lexicon import VALID_LEXICON_SQL, lexicon_valence
 from flowmill.session import read_table
 
-# Usable posts in DuckDB: the reference statement of the post parse.
+# Usable posts in DuckDB: the SQL statement of the post parse.
 VALID_POSTS_SQL = """
 SELECT post_id, recv_ms, json_extract_string(raw, '$.user.lang') AS lang, json_extract_string(raw, '$.text') AS text
 FROM posts

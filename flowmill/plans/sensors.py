@@ -19,7 +19,7 @@ from flowmill.operators.relational import expand_range
 from flowmill.operators.windows import session_aggregate, tumbling_start, window_aggregate
 from flowmill.session import read_table, run_dir
 
-# Valid sensor readings in DuckDB: the reference statement of the sensor line parse.
+# Valid sensor readings in DuckDB: the SQL statement of the sensor line parse.
 VALID_READINGS_SQL = r"""
 SELECT recv_ms, CAST(trim(f[1]) AS INTEGER) AS sensor_id, CAST(trim(f[2]) AS INTEGER) AS car_count
 FROM (SELECT recv_ms, string_split(line, ',') AS f FROM sensor_lines)

@@ -21,7 +21,7 @@ from flowmill.plans.lexicon import VALID_LEXICON_SQL, lexicon
 from flowmill.plans.posts import VALID_POSTS_SQL, running_counts, usable_posts
 from flowmill.session import read_table, run_dir
 
-# DuckDB forms of the tokenizers used by the reference SQL below.
+# DuckDB forms of the tokenizers used by the SQL statements below.
 WORD_TOKENS_SQL = "list_filter(regexp_split_to_array(lower({x}), '[^a-z0-9_]+'), lambda t: t <> '')"
 
 

@@ -3,7 +3,7 @@
 Every job starts from :func:`valid_ticks`, the column-expression parse of the
 raw lines, so the parse fuses into the Parquet scan and only the columns a job
 needs are read. Each ``*_SQL`` constant states the same result in DuckDB SQL
-over the raw tables and serves as the job's reference in tests.
+over the raw tables and is what tests compare the job with.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from flowmill.operators.windows import tumbling_start, window_aggregate
 from flowmill.operators.ingest import parse_tuple_text, tuple_text
 from flowmill.session import read_table, run_dir
 
-# Valid ticks in DuckDB: the reference statement of the tick parse.
+# Valid ticks in DuckDB: the SQL statement of the tick parse.
 VALID_TICKS_SQL = r"""
 WITH stripped AS (
   SELECT line_id, regexp_replace(line, '^\s+|\s+$', '', 'g') AS s FROM trade_lines

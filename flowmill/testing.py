@@ -1,7 +1,7 @@
 """Comparing a job's DataFrame with a DuckDB statement of the same result.
 
 Used by the test suite: the raw Parquet tables of a folder are registered in
-DuckDB as views under their table names, the reference SQL is run there, and
+DuckDB as views under their table names, the SQL statement is run there, and
 both results are compared as multisets of rows (doubles rounded).
 """
 

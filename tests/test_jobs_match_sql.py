@@ -1,4 +1,4 @@
-"""Every job that has a reference SQL statement agrees with it on the sf0.01 tables and on the odd tables."""
+"""Every job that has an SQL statement of its result agrees with it on the sf0.01 tables and on the odd tables."""
 
 import os
 
