@@ -80,3 +80,29 @@ def test_hot_key_jobs_aggregate_before_the_shuffle(spark, sf001):
     from flowmill.plans import ticks
     plan = _plan(ticks.code_price_lists(spark, sf001))
     assert plan.count("HashAggregate") + plan.count("ObjectHashAggregate") + plan.count("SortAggregate") >= 2
+
+
+def test_parallel_delta_trigger_equals_sequential_fold_with_tiny_blocks(spark, sf001):
+    from flowmill.operators.fold import delta_trigger_blocks, delta_trigger_max
+    df = spark.read.parquet(f"{sf001}/car_readings.parquet")
+    args = dict(tiebreak=["speed", "distance"])
+    seq = sorted(tuple(r) for r in delta_trigger_max(df, "car_id", "ts_ms", "speed", "distance", **args).collect())
+    par = sorted(tuple(r) for r in delta_trigger_blocks(df, "car_id", "ts_ms", "speed", "distance", block_rows=5,
+                                                        **args).collect())
+    assert par == seq and len(seq) > 0
+
+
+def test_parallel_delta_trigger_handles_falling_and_repeated_values(spark):
+    rng = random.Random(11)
+    rows, dist = [], 0.0
+    for i in range(400):
+        dist += rng.choice([0.0, 12.5, 30.0, 55.0, -20.0])
+        rows.append((rng.choice([1, 1, 2]), rng.randrange(0, 200), dist, i * 700))
+    rows += rows[:20]
+    df = spark.createDataFrame(rows, "car_id int, speed int, distance double, ts_ms long")
+    from flowmill.operators.fold import delta_trigger_blocks, delta_trigger_max
+    args = dict(tiebreak=["speed", "distance"])
+    seq = sorted(tuple(r) for r in delta_trigger_max(df, "car_id", "ts_ms", "speed", "distance", **args).collect())
+    par = sorted(tuple(r) for r in delta_trigger_blocks(df, "car_id", "ts_ms", "speed", "distance", block_rows=9,
+                                                        **args).collect())
+    assert par == seq and len(seq) > 0
