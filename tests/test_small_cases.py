@@ -134,3 +134,29 @@ def test_grid_counts_fill_missing_pairs_with_zero(spark):
     df = spark.createDataFrame([(1, "d1"), (1, "d1"), (2, "d2")], "code long, day string")
     got = sorted(tuple(r) for r in grid_counts(df, "code", "day", "n").collect())
     assert got == [(1, "d1", 2), (1, "d2", 0), (2, "d1", 0), (2, "d2", 1)]
+
+
+def test_post_parse_keeps_only_string_text_and_language(spark):
+    from flowmill.operators.ingest import parse_posts
+    # Made-up posts for the test: escaped and raw non-ASCII, nulls, wrong types, truncation.
+    raw = [
+        '{"text": "A\\u00e7\\u00e3o  boa", "user": {"lang": "pt"}}',
+        '{"text": "ação\\tß", "user": {"lang": "pt", "id": 3}, "extra": [1, 2]}',
+        '{"text": null, "user": {"lang": "en"}}',
+        '{"user": {"lang": "en"}}',
+        '{"text": "hi"}',
+        '{"text": "hi", "user": {"lang": null}}',
+        '{"text": 12, "user": {"lang": "en"}}',
+        '{"text": "hi", "user": "en"}',
+        '{"text": "cut off", "user": {"la',
+        '',
+    ]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "post_id long, raw string")
+    got = [(r.post_id, r.lang, r.text) for r in parse_posts(df).where("is_valid").orderBy("post_id").collect()]
+    assert got == [(0, "pt", "Ação  boa"), (1, "pt", "ação\tß")]
+
+
+def test_word_tokens_split_accents_and_keep_underscores(spark):
+    df = spark.createDataFrame([("Ação_1 über-cool ẞtraße 42",)], "line string")
+    assert df.select(tokens("line", "word").alias("t")).collect()[0].t == ["a", "o_1", "ber", "cool", "tra", "e",
+                                                                           "42"]
