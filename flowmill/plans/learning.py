@@ -325,8 +325,14 @@ def fit_affairs_model(spark: SparkSession, folder: str, seed: int = 12345):
 
 
 def affairs_logistic(spark: SparkSession, folder: str, seed: int = 12345) -> DataFrame:
-    """Held-out rows scored by a logistic model: raw score, probability of 1 and class."""
+    """Held-out rows scored by a logistic model: raw score, probability of 1 and class.
+
+    The fitted coefficients, intercept and loss per iteration are printed.
+    """
     model, test = fit_affairs_model(spark, folder, seed)
+    print("coefficients:", dict(zip(SURVEY_FEATURES, model.coefficients.toArray().tolist())))
+    print("intercept:", model.intercept)
+    print("loss per iteration:", model.summary.objectiveHistory)
     scored = model.transform(test)
     return scored.select(vector_to_array("features").alias("features"), F.col("affairs").alias("label"),
                          vector_to_array("rawPrediction")[1].alias("raw_score"),

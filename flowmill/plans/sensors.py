@@ -66,7 +66,12 @@ FROM readings GROUP BY 1, 2
 
 
 def sensor_car_counts(spark: SparkSession, folder: str, size_ms: int = 5_000) -> DataFrame:
-    """Cars and readings per sensor in tumbling windows of arrival time."""
+    """Cars and readings per sensor in tumbling windows of arrival time.
+
+    Invalid lines are written to a quarantine folder (``recv_ms`` and the
+    raw line) first; the scan for it reads only the two raw columns.
+    """
+    sensor_quarantine(spark, folder).write.mode("error").parquet(run_dir(spark, "sensor_quarantine"))
     return window_aggregate(valid_readings(spark, folder), ["sensor_id"], "recv_ms", size_ms,
                             [F.sum("car_count").cast("bigint").alias("cars"),
                              F.count(F.lit(1)).alias("readings")])

@@ -195,8 +195,17 @@ def routed_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    """``(line_id, route)`` for every valid tick and route it takes."""
-    return routed_ticks(spark, folder).select("line_id", "route")
+    """``(line_id, route)`` for every valid tick and route it takes.
+
+    The routed ticks are written once, one output folder per route, and the
+    outputs are read back.
+    """
+    outputs = write_tick_routes(spark, folder, run_dir(spark, "tick_routes"))
+    parts = [df.select("line_id", F.lit(name).alias("route")) for name, df in outputs.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def write_tick_routes(spark: SparkSession, folder: str, out: str) -> dict[str, DataFrame]:
