@@ -112,3 +112,21 @@ def add_running_max_before(df: DataFrame, value: str, order: Sequence[Column | s
     return (b.join(carry, [*keys, _BLOCK])
             .withColumn(name, F.greatest(F.max(value).over(inside), F.col("__carry")))
             .drop(_BLOCK, "__carry"))
+
+
+RANGE_BLOCK = "range_block"
+
+
+def with_range_blocks(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned on ``order`` with the partition number as ``range_block``.
+
+    Range bounds come from a sample, so blocks hold similar row counts
+    whatever the value distribution; rows equal in ``order`` share a block.
+    The result is checkpointed so that every later use sees the same
+    blocks. Pass ``F.col(RANGE_BLOCK)`` as the block of :func:`add_positions`
+    to number a whole table in order without a single-task window.
+    """
+    from flowmill.session import cut_lineage
+
+    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism * 4)
+    return cut_lineage(df.repartitionByRange(n, *order).withColumn(RANGE_BLOCK, F.spark_partition_id()))

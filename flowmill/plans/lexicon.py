@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.operators.ingest import LEXICON_COLUMNS, VALID, parse_lexicon, write_with_quarantine
-from flowmill.operators.ordered import add_positions
+from flowmill.operators.ordered import RANGE_BLOCK, add_positions, with_range_blocks
 from flowmill.session import read_table, run_dir
 
 # Valid lexicon rows in DuckDB: the SQL statement of the lexicon parse.
@@ -59,10 +59,10 @@ FROM lexicon
 
 
 def lexicon_by_valence(spark: SparkSession, folder: str) -> DataFrame:
-    """Lexicon rows from the highest valence down, numbered from 1 (numbered block-wise by valence)."""
+    """Lexicon rows from the highest valence down, numbered from 1 (block-wise over sorted ranges)."""
     order = [F.col("valence").desc(), F.col("word").asc(), F.col("arousal").desc(),
              F.col("valence_sd").asc(), F.col("arousal_sd").asc()]
-    numbered = add_positions(lexicon(spark, folder), order, F.floor(-F.col("valence")).cast("bigint"))
+    numbered = add_positions(with_range_blocks(lexicon(spark, folder), order), order, F.col(RANGE_BLOCK))
     return numbered.select("position", "word", "valence", "arousal")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flowmill.functions.text import java_split, tokens
 from flowmill.operators.ingest import VALID, parse_int_pairs, parse_people, write_with_quarantine
 from flowmill.operators.iterate import iterate_pairs
+from flowmill.operators.ordered import with_range_blocks
 from flowmill.operators.relational import expand_range, split_route
 from flowmill.operators.user_functions import pipe_lines
 from flowmill.operators.windows import tumbling_start
@@ -249,7 +250,7 @@ FROM (SELECT path, line_no, string_split(line, ',')[1] AS name,
 
 PEOPLE_BY_AGE_QUERY = """
 WITH blocked AS (
-  SELECT *, coalesce(age, -2147483648) AS blk FROM {view}
+  SELECT *, range_block AS blk FROM {view}
 ), offsets AS (
   SELECT blk, coalesce(sum(n) OVER (ORDER BY blk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
   FROM (SELECT blk, count(*) AS n FROM blocked GROUP BY blk)
@@ -268,12 +269,14 @@ def people(spark: SparkSession, folder: str) -> DataFrame:
 def people_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """People ordered by numeric age (nulls first), numbered, answered in SQL over a view.
 
-    The numbering is computed per age (one window partition per age) plus
-    the count of people of lower ages, so it needs no single-partition
-    window.
+    The view is range-partitioned on the sort order (``range_block``), so the
+    SQL numbers each range in its own window partition and adds the count of
+    the earlier ranges: no single-partition window, and no hot age in one
+    task.
     """
     view = "people_" + run_dir(spark, "v").rsplit("-", 1)[-1]
-    people(spark, folder).createOrReplaceTempView(view)
+    order = [F.col("age").asc_nulls_first(), F.col("name"), F.col("path"), F.col("line_no")]
+    with_range_blocks(people(spark, folder), order).createOrReplaceTempView(view)
     return spark.sql(PEOPLE_BY_AGE_QUERY.format(view=view)).select(
         "path", "line_no", "name", "age", F.col("position").cast("bigint"))
 

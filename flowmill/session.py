@@ -74,10 +74,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably in the shared folder and drop its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and continue from the written table.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The table survives the loss of executors (unlike a local checkpoint), is
+    computed in a single pass (a reliable RDD checkpoint computes its input
+    twice unless cached), and ends the lineage of everything before it.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
