@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmill.operators.ordered import add_positions, time_block
+from flowmill.operators.ordered import RANGE_BLOCK, add_positions, with_range_blocks
 from flowmill.operators.relational import cogroup, expand_range
 from flowmill.operators.windows import tumbling_start
 from flowmill.session import read_table
@@ -93,19 +93,20 @@ WHERE (SELECT count(*) FROM grades) = (SELECT count(*) FROM salaries)
 def grades_salaries_zip(spark: SparkSession, folder: str) -> DataFrame:
     """Pair the i-th grade with the i-th salary in time order; tables of unequal size fail the job.
 
-    Both sides are numbered block-wise by the hour of ``ts_ms`` and joined on
-    the number with a full outer join; a number present on one side only
-    means the sizes differ, and evaluating that row raises the error, inside
-    the same job that produces the pairs.
+    Both sides are numbered block-wise over sampled ranges of their sort
+    order (the feeds span only an hour, so time buckets would not spread
+    them) and joined on the number with a full outer join; a number present
+    on one side only means the sizes differ, and evaluating that row raises
+    the error, inside the same job that produces the pairs.
     """
-    g = read_table(spark, folder, "grades")
-    s = read_table(spark, folder, "salaries")
-    gp = add_positions(g, [F.col("ts_ms"), F.col("name"), F.col("grade").asc_nulls_first()],
-                       time_block("ts_ms")).select("position", F.col("name").alias("grade_name"), "grade",
-                                                   F.col("ts_ms").alias("grade_ts_ms"))
-    sp = add_positions(s, [F.col("ts_ms"), F.col("name"), F.col("salary").asc_nulls_first()],
-                       time_block("ts_ms")).select("position", F.col("name").alias("salary_name"), "salary",
-                                                   F.col("ts_ms").alias("salary_ts_ms"))
+    g_order = [F.col("ts_ms"), F.col("name"), F.col("grade").asc_nulls_first()]
+    s_order = [F.col("ts_ms"), F.col("name"), F.col("salary").asc_nulls_first()]
+    g = with_range_blocks(read_table(spark, folder, "grades"), g_order)
+    s = with_range_blocks(read_table(spark, folder, "salaries"), s_order)
+    gp = add_positions(g, g_order, F.col(RANGE_BLOCK)).select(
+        "position", F.col("name").alias("grade_name"), "grade", F.col("ts_ms").alias("grade_ts_ms"))
+    sp = add_positions(s, s_order, F.col(RANGE_BLOCK)).select(
+        "position", F.col("name").alias("salary_name"), "salary", F.col("ts_ms").alias("salary_ts_ms"))
     both = gp.join(sp, "position", "full")
     unequal = F.col("grade_ts_ms").isNull() | F.col("salary_ts_ms").isNull()
     checked = both.where(F.when(unequal, F.raise_error(F.lit("cannot zip grades and salaries of different sizes")))

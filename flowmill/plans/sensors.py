@@ -184,8 +184,13 @@ FROM readings r ASOF LEFT JOIN (
 
 
 def score_latest_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Score each reading with the latest window model that had ended by its arrival."""
+    """Score each reading with the latest window model that had ended by its arrival.
+
+    The as-of join has no key, so its blocks are one minute of readings:
+    small enough for one task, while the carry table (one row per minute)
+    stays small too.
+    """
     readings = valid_readings(spark, folder)
     models = window_models(readings).select(F.col("window_end_ms").alias("model_end_ms"),
                                             F.col("mean_count").alias("prediction"))
-    return asof_join(readings, models, "recv_ms", "model_end_ms", ["model_end_ms", "prediction"])
+    return asof_join(readings, models, "recv_ms", "model_end_ms", ["model_end_ms", "prediction"], block_ms=60_000)

@@ -118,3 +118,10 @@ def odd_views(data_root):
 @pytest.mark.parametrize("job,sql", ODD_JOBS, ids=[f.__name__ for f, _ in ODD_JOBS])
 def test_job_matches_sql_on_odd_rows(spark, data_root, odd_views, job, sql):
     assert compare(job(spark, os.path.join(data_root, "odd")), odd_views, sql) is None
+
+
+def test_zip_pairs_equal_sized_feeds_and_fails_on_unequal_ones(spark, data_root, sf001):
+    small = os.path.join(data_root, "sf0.001")
+    assert compare(feeds.grades_salaries_zip(spark, small), duckdb_views(small), feeds.GRADES_SALARIES_ZIP_SQL) is None
+    with pytest.raises(Exception, match="different sizes"):
+        feeds.grades_salaries_zip(spark, sf001).count()
