@@ -309,10 +309,10 @@ FROM ticks GROUP BY 1, 2
 def tick_window_user_reduce(spark: SparkSession, folder: str, reducer=lambda acc, x: F.greatest(acc, x),
                             size_ms: int = 3_000) -> DataFrame:
     """Fold prices per code and window with a user reducer (by default the larger of two)."""
-    ticks = valid_ticks(spark, folder).withColumn("window_start_ms", tumbling_start("event_ms", size_ms))
-    folded = reduce_by_key(ticks, ["code", "window_start_ms"], "price", reducer, "max_price")
-    counts = ticks.groupBy("code", "window_start_ms").agg(F.count(F.lit(1)).alias("ticks"))
-    return folded.join(counts, ["code", "window_start_ms"])
+    ticks = valid_ticks(spark, folder).select("code", "price", tumbling_start("event_ms", size_ms)
+                                              .alias("window_start_ms"))
+    return reduce_by_key(ticks, ["code", "window_start_ms"], "price", reducer, "max_price",
+                         extra=[F.count(F.lit(1)).alias("ticks")])
 
 
 TRADE_SLIDING_VOLUME_SQL = _with_ticks("""
