@@ -521,3 +521,18 @@ def libsvm_training_read(spark: SparkSession, folder: str) -> DataFrame:
     write_libsvm(rows.select("label", "features"), f"{base}/data")
     back = read_libsvm(spark, f"{base}/data", num_features=width)
     return back.select("label", vector_to_array("features").alias("features"))
+
+
+KMEANS_ASSIGN_SQL = f"""
+WITH v AS ({VECTOR_LINES_INGEST_SQL}),
+c AS (SELECT CASE WHEN features[1] < 4.5 THEN 0 ELSE 1 END AS k,
+             avg(features[1]) AS x, avg(features[2]) AS y, avg(features[3]) AS z
+      FROM v WHERE set = 'points' GROUP BY 1),
+d AS (SELECT v.path, v.line_no,
+             (features[1] - c0.x) ^ 2 + (features[2] - c0.y) ^ 2 + (features[3] - c0.z) ^ 2 AS d0,
+             (features[1] - c1.x) ^ 2 + (features[2] - c1.y) ^ 2 + (features[3] - c1.z) ^ 2 AS d1
+      FROM v, (SELECT * FROM c WHERE k = 0) c0, (SELECT * FROM c WHERE k = 1) c1 WHERE v.set = 'points')
+SELECT d.path, d.line_no, CAST(CASE WHEN d1 < d0 THEN 1 ELSE 0 END AS INTEGER) AS cluster_rank,
+       t.line || ',' || CAST(CASE WHEN d1 < d0 THEN 1 ELSE 0 END AS VARCHAR) AS line
+FROM d JOIN text_files t ON t.path = d.path AND t.line_no = d.line_no
+"""

@@ -92,6 +92,7 @@ JOBS = [
     (learning.vector_lines_ingest, learning.VECTOR_LINES_INGEST_SQL),
     (learning.svm_tsv_ingest, learning.SVM_TSV_INGEST_SQL),
     (learning.kmeans_centres, learning.KMEANS_CENTRES_SQL),
+    (learning.kmeans_assign, learning.KMEANS_ASSIGN_SQL),
     (learning.tree_rule_error_rate, learning.TREE_RULE_ERROR_RATE_SQL),
     (learning.libsvm_training_read, learning.LIBSVM_TRAINING_READ_SQL),
 ]
@@ -107,7 +108,7 @@ def test_job_matches_sql(spark, sf001, views, job, sql):
     assert compare(job(spark, sf001), views, sql) is None
 
 
-ODD_JOBS = [(f, s) for f, s in JOBS if f not in (learning.kmeans_centres,)]
+ODD_JOBS = JOBS
 
 
 @pytest.fixture(scope="module")
