@@ -126,3 +126,22 @@ def test_zip_pairs_equal_sized_feeds_and_fails_on_unequal_ones(spark, data_root,
     assert compare(feeds.grades_salaries_zip(spark, small), duckdb_views(small), feeds.GRADES_SALARIES_ZIP_SQL) is None
     with pytest.raises(Exception, match="different sizes"):
         feeds.grades_salaries_zip(spark, sf001).count()
+
+
+TIME_JOBS = [
+    (ticks.trade_ticks_ingest, ticks.TRADE_TICKS_INGEST_SQL),
+    (streams.trade_volume_windows, ticks.TRADE_VOLUME_WINDOWS_SQL),
+    (ticks.trade_sliding_volume, ticks.TRADE_SLIDING_VOLUME_SQL),
+    (sensors.sensor_sessions, sensors.SENSOR_SESSIONS_SQL),
+    (streams.grades_salaries_join, feeds.GRADES_SALARIES_JOIN_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_JOBS, ids=[f.__name__ for f, _ in TIME_JOBS])
+def test_time_jobs_do_not_depend_on_the_session_time_zone(spark, sf001, views, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert compare(job(spark, sf001), views, sql) is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
