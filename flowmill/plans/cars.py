@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from flowmill.operators.aggregate import ordered_value_list
 from flowmill.operators.fold import delta_trigger_blocks
-from flowmill.operators.ordered import add_positions, time_block
+from flowmill.operators.keyed import count_windows
+from flowmill.operators.ordered import add_positions
 from flowmill.session import read_table
 
 READING_ORDER = ["ts_ms", "speed", "distance"]
@@ -66,12 +67,7 @@ GROUP BY car_id, group_no HAVING count(*) = 5
 
 def car_speed_count_windows(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
     """Sum of speed over every ``size`` consecutive readings of a car; incomplete groups are not emitted."""
-    numbered = add_positions(readings(spark, folder), READING_ORDER, time_block("ts_ms"), keys=["car_id"])
-    grouped = numbered.withColumn("group_no", (F.floor((F.col("position") - 1) / size) + 1).cast("bigint"))
-    return (grouped.groupBy("car_id", "group_no")
-            .agg(F.sum("speed").cast("bigint").alias("speed_sum"), F.min("ts_ms").alias("first_ts_ms"),
-                 F.max("ts_ms").alias("last_ts_ms"), F.count(F.lit(1)).alias("__n"))
-            .where(F.col("__n") == size).drop("__n"))
+    return count_windows(readings(spark, folder), "car_id", READING_ORDER, "speed", "ts_ms", size)
 
 
 CAR_TOP_SPEED_SQL = """

@@ -142,3 +142,17 @@ def test_window_streams_equal_batch(spark, sf001, tmp_path):
         mode="complete")
     cols = ["sensor_id", "first_ms", "last_ms", "cars", "readings"]
     assert _rows(sessions, cols) == _rows(sensors.sensor_sessions(spark, sf001), cols)
+
+
+def test_one_call_serves_tables_and_streams(spark, sf001, tmp_path):
+    from flowmill.operators import keyed
+    readings = sensors.valid_readings(spark, sf001)
+    files = _split_into_files(readings, "recv_ms", 3, f"{tmp_path}/parts")
+    source = f"{tmp_path}/source"
+    streamed = _run_in_two_runs(
+        spark, lambda: keyed.running_sum(folder_stream(spark, source, readings.schema, 1), "sensor_id",
+                                         ["recv_ms", "car_count"], "car_count"),
+        source, files, f"{tmp_path}/out", f"{tmp_path}/cp")
+    batch = keyed.running_sum(readings, "sensor_id", ["recv_ms", "car_count"], "car_count")
+    cols = ["sensor_id", "recv_ms", "car_count", "running_total"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
