@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
@@ -36,3 +37,16 @@ def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
+
+
+def keyed_sequence(spark: SparkSession, count: int, keys: int) -> DataFrame:
+    """``count`` rows ``(id, key, value)``: ids from 0, keys cycling ``1..keys``, value 1 (a load source)."""
+    return spark.range(count).select("id", (F.col("id") % keys + 1).alias("key"),
+                                     F.lit(1).cast("bigint").alias("value"))
+
+
+def keyed_sequence_stream(spark: SparkSession, rows_per_batch: int, keys: int) -> DataFrame:
+    """The same sequence as a resumable stream; the ``rate-micro-batch`` source keeps its position in the checkpoint."""
+    stream = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
+    return stream.select(F.col("value").alias("id"), (F.col("value") % keys + 1).alias("key"),
+                         F.lit(1).cast("bigint").alias("value"))

@@ -47,3 +47,15 @@ def test_text_stream_reads_every_file(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(str(tmp_path / "out")))
     run_available(q)
     assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["x", "y", "z"]
+
+
+def test_keyed_sequence_cycles_keys_and_resumes_as_a_stream(spark, tmp_path):
+    from flowmill.sources.files import keyed_sequence, keyed_sequence_stream
+    rows = keyed_sequence(spark, 25, 10).collect()
+    assert [r.key for r in rows[:12]] == [1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 1, 2] and all(r.value == 1 for r in rows)
+    for _ in range(2):
+        q = (keyed_sequence_stream(spark, 7, 10).writeStream.format("parquet")
+             .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start(str(tmp_path / "o")))
+        run_available(q)
+    ids = sorted(r.id for r in spark.read.parquet(str(tmp_path / "o")).collect())
+    assert ids == list(range(len(ids))) and len(ids) >= 7
