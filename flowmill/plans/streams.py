@@ -98,15 +98,17 @@ def frame_alerts_stream(frames: DataFrame) -> DataFrame:
     return report_columns(transition_alerts_stream(events, "address", "frame_offset", "event_type"))
 
 
-def state_machine_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def state_machine_alerts(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
     """Check each address's protocol events against the transition table, reading the frame log as a stream.
 
     The address state lives in the state store under the run's checkpoint,
-    so a restart continues without lost or repeated alerts. Alerts are
-    written as report text lines and as a table, which is read back.
+    so a restart continues without lost or repeated alerts. Each micro-batch
+    takes at most ``files_per_batch`` log files, which bounds the rows of one
+    address that a task sorts at once. Alerts are written as report text
+    lines and as a table, which is read back.
     """
     base = run_dir(spark, "state_machine_alerts")
-    alerts = frame_alerts_stream(table_stream(spark, folder, "event_frames"))
+    alerts = frame_alerts_stream(table_stream(spark, folder, "event_frames", max_files_per_trigger=files_per_batch))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("error").parquet(f"{base}/alerts/batch={batch_id}/attempt={uuid.uuid4().hex}")
