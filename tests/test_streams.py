@@ -156,3 +156,15 @@ def test_one_call_serves_tables_and_streams(spark, sf001, tmp_path):
     batch = keyed.running_sum(readings, "sensor_id", ["recv_ms", "car_count"], "car_count")
     cols = ["sensor_id", "recv_ms", "car_count", "running_total"]
     assert _rows(streamed, cols) == _rows(batch, cols)
+
+
+def test_table_stream_reads_single_files_and_directories(spark, sf001, tmp_path):
+    from flowmill.streaming.core import table_stream
+    spark.read.parquet(f"{sf001}/grades.parquet").repartition(3).write.parquet(f"{tmp_path}/grades.parquet")
+    for folder in (sf001, str(tmp_path)):
+        q = (table_stream(spark, folder, "grades", 1).writeStream.format("parquet")
+             .option("checkpointLocation", f"{tmp_path}/cp-{len(folder)}").trigger(availableNow=True)
+             .start(f"{tmp_path}/out-{len(folder)}"))
+        run_available(q)
+        assert spark.read.parquet(f"{tmp_path}/out-{len(folder)}").count() == \
+            spark.read.parquet(f"{sf001}/grades.parquet").count()
