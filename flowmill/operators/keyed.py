@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmill.operators.fold import delta_trigger_blocks
+from flowmill.operators.fold import delta_trigger_blocks, delta_trigger_max
 from flowmill.operators.ordered import add_positions, add_running_sum, time_block
 from flowmill.operators.state_machine import check_transitions
 from flowmill.operators.windows import session_aggregate, window_aggregate
@@ -47,11 +47,20 @@ def transition_alerts(df: DataFrame, key: str, order: str, event: str) -> DataFr
 
 
 def delta_trigger(df: DataFrame, key: str, time: str, value: str, measure: str, tiebreak: Sequence[str] = (),
-                  threshold: float = 50.0, evict_ms: int = 10_000) -> DataFrame:
-    """Fire after ``measure`` grows by more than ``threshold``; report the top ``value`` of the last ``evict_ms``."""
+                  threshold: float = 50.0, evict_ms: int = 10_000, block_rows: int = 65_536) -> DataFrame:
+    """Fire after ``measure`` grows by more than ``threshold``; report the top ``value`` of the last ``evict_ms``.
+
+    On a table, the largest key's row count is measured first (one small
+    aggregation). When every key fits in ``block_rows``, each key is folded
+    in one pass of a sorted partition; otherwise the block-wise form splits
+    large keys over many tasks. Both give the same rows.
+    """
     if df.isStreaming:
         return stateful.delta_trigger_stream(df, key, time, value, measure, tiebreak, threshold, evict_ms)
-    return delta_trigger_blocks(df, key, time, value, measure, tiebreak, threshold, evict_ms)
+    largest = df.groupBy(key).count().agg(F.max("count")).collect()[0][0] or 0
+    if largest <= block_rows:
+        return delta_trigger_max(df, key, time, value, measure, tiebreak, threshold, evict_ms)
+    return delta_trigger_blocks(df, key, time, value, measure, tiebreak, threshold, evict_ms, block_rows)
 
 
 def time_windows(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int, aggs: Sequence[Column],

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.operators.aggregate import ordered_value_list
-from flowmill.operators.fold import delta_trigger_blocks
-from flowmill.operators.keyed import count_windows
+from flowmill.operators.keyed import count_windows, delta_trigger
 from flowmill.operators.ordered import add_positions
 from flowmill.session import read_table
 
@@ -97,10 +96,10 @@ def car_top_speed(spark: SparkSession, folder: str, threshold: float = 50.0, evi
     """Whenever a car has gone more than ``threshold`` metres since the last firing,
     its fastest reading of the last ``evict_ms`` milliseconds.
 
-    Computed block-wise within each car (see
-    :func:`flowmill.operators.fold.delta_trigger_blocks`), so one car with
-    most of the readings is still spread over many tasks.
+    A car with more readings than one block is computed block-wise (see
+    :func:`flowmill.operators.keyed.delta_trigger`), so one car with most of
+    the readings is still spread over many tasks.
     """
-    out = delta_trigger_blocks(readings(spark, folder), "car_id", "ts_ms", "speed", "distance",
-                               tiebreak=["speed", "distance"], threshold=threshold, evict_ms=evict_ms)
+    out = delta_trigger(readings(spark, folder), "car_id", "ts_ms", "speed", "distance",
+                        tiebreak=["speed", "distance"], threshold=threshold, evict_ms=evict_ms)
     return out.select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms")

@@ -106,3 +106,13 @@ def test_parallel_delta_trigger_handles_falling_and_repeated_values(spark):
     par = sorted(tuple(r) for r in delta_trigger_blocks(df, "car_id", "ts_ms", "speed", "distance", block_rows=9,
                                                         **args).collect())
     assert par == seq and len(seq) > 0
+
+
+def test_delta_trigger_choice_gives_the_same_rows_either_way(spark, sf001):
+    from flowmill.operators.keyed import delta_trigger
+    df = spark.read.parquet(f"{sf001}/car_readings.parquet")
+    args = dict(tiebreak=["speed", "distance"])
+    small = sorted(tuple(r) for r in delta_trigger(df, "car_id", "ts_ms", "speed", "distance", block_rows=10,
+                                                   **args).collect())
+    large = sorted(tuple(r) for r in delta_trigger(df, "car_id", "ts_ms", "speed", "distance", **args).collect())
+    assert small == large and len(small) > 0
