@@ -59,3 +59,12 @@ def test_keyed_sequence_cycles_keys_and_resumes_as_a_stream(spark, tmp_path):
         run_available(q)
     ids = sorted(r.id for r in spark.read.parquet(str(tmp_path / "o")).collect())
     assert ids == list(range(len(ids))) and len(ids) >= 7
+
+
+def test_catalog_table_in_orc_partitioned_by_day(spark, tmp_path):
+    df = from_rows(spark, [(1, "d1"), (2, "d2"), (3, "d2")], "id long, day string")
+    save_table(df, "flowmill_test_orc", partition_by=["day"], location=f"{tmp_path}/orc", fmt="orc")
+    back = spark.table("flowmill_test_orc")
+    assert back.where("day = 'd2'").count() == 2
+    assert any(p.suffix == ".orc" or ".orc" in p.name for p in (tmp_path / "orc" / "day=d2").iterdir())
+    spark.sql("DROP TABLE flowmill_test_orc")
