@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flowmill.operators.fold import delta_trigger_blocks, delta_trigger_max
 from flowmill.operators.ordered import add_positions, add_running_sum, time_block
 from flowmill.operators.state_machine import check_transitions
-from flowmill.operators.windows import session_aggregate, window_aggregate
+from flowmill.operators.windows import session_aggregate, session_aggregate_blocks, window_aggregate
 from flowmill.streaming import stateful
 from flowmill.streaming.windows import session_stream, window_stream
 
@@ -72,8 +72,17 @@ def time_windows(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int, aggs
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ms: str, gap_ms: int, aggs: Sequence[Column],
-             delay: str = "1 hour") -> DataFrame:
-    """Aggregates per key and session; rows at most ``gap_ms`` apart share a session."""
+             delay: str = "1 hour", max_key_rows: int = 1_000_000) -> DataFrame:
+    """Aggregates per key and session; rows at most ``gap_ms`` apart share a session.
+
+    On a table, the largest key's row count is measured first. Up to
+    ``max_key_rows`` Spark's ``session_window`` (one shuffle by key) is used;
+    beyond it the block-wise form spreads a busy key over many tasks. Both
+    give the same sessions.
+    """
     if df.isStreaming:
         return session_stream(df, keys, ms, gap_ms, aggs, delay)
-    return session_aggregate(df, keys, ms, gap_ms, aggs)
+    largest = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
+    if largest <= max_key_rows:
+        return session_aggregate(df, keys, ms, gap_ms, aggs)
+    return session_aggregate_blocks(df, keys, ms, gap_ms, aggs)

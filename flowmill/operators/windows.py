@@ -60,3 +60,26 @@ def session_aggregate(df: DataFrame, keys: Sequence[str], ms: str, gap_ms: int,
     return (out.withColumn("session_start_ms", F.unix_millis(F.col("__session.start")))
             .withColumn("session_end_ms", F.unix_millis(F.col("__session.end")))
             .drop("__session"))
+
+
+def session_aggregate_blocks(df: DataFrame, keys: Sequence[str], ms: str, gap_ms: int, aggs: Sequence[Column],
+                             block_ms: int = 3_600_000) -> DataFrame:
+    """The result of :func:`session_aggregate`, computed block-wise so a busy key spans many tasks.
+
+    Sessions are found on the distinct times of each key: a time starts a
+    session when the key's previous distinct time is more than ``gap_ms``
+    before it, and every time takes the latest start at or before it (a
+    block-wise running maximum). Rows then join their time's session start
+    and are aggregated per key and session.
+    """
+    from flowmill.operators.ordered import add_previous, add_running_max_before, time_block
+
+    times = df.select(*keys, ms).distinct()
+    prev = add_previous(times, [ms], [ms], time_block(ms, block_ms), keys=list(keys), prefix="__p_")
+    flagged = prev.withColumn("__s", F.when(F.col(f"__p_{ms}").isNull() | (F.col(ms) - F.col(f"__p_{ms}") > gap_ms),
+                                            F.col(ms)))
+    filled = add_running_max_before(flagged, "__s", [ms], time_block(ms, block_ms), keys=list(keys), name="__b")
+    starts = filled.select(*keys, ms, F.greatest("__b", "__s").alias("session_start_ms"))
+    out = df.join(starts, [*keys, ms]).groupBy(*keys, "session_start_ms").agg(
+        *aggs, (F.max(ms) + F.lit(gap_ms)).alias("session_end_ms"))
+    return out

@@ -16,7 +16,8 @@ from flowmill.operators.asof import asof_join
 from flowmill.operators.ingest import VALID, parse_sensor_lines, write_with_quarantine
 from flowmill.operators.ordered import add_previous, add_running_sum, time_block
 from flowmill.operators.relational import expand_range
-from flowmill.operators.windows import session_aggregate, tumbling_start, window_aggregate
+from flowmill.operators.keyed import sessions
+from flowmill.operators.windows import tumbling_start, window_aggregate
 from flowmill.session import read_table, run_dir
 
 # Valid sensor readings in DuckDB: the SQL statement of the sensor line parse.
@@ -135,8 +136,12 @@ GROUP BY sensor_id, session_no
 
 
 def sensor_sessions(spark: SparkSession, folder: str, gap_ms: int = 3) -> DataFrame:
-    """Cars and readings per sensor session; readings at most ``gap_ms`` apart share a session."""
-    out = session_aggregate(valid_readings(spark, folder), ["sensor_id"], "recv_ms", gap_ms,
+    """Cars and readings per sensor session; readings at most ``gap_ms`` apart share a session.
+
+    A sensor with very many readings is sessionised block-wise (see
+    :func:`flowmill.operators.keyed.sessions`).
+    """
+    out = sessions(valid_readings(spark, folder), ["sensor_id"], "recv_ms", gap_ms,
                             [F.min("recv_ms").alias("first_ms"), F.max("recv_ms").alias("last_ms"),
                              F.sum("car_count").cast("bigint").alias("cars"), F.count(F.lit(1)).alias("readings")])
     return out.select("sensor_id", "first_ms", "last_ms", "cars", "readings")

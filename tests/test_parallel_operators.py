@@ -116,3 +116,20 @@ def test_delta_trigger_choice_gives_the_same_rows_either_way(spark, sf001):
                                                    **args).collect())
     large = sorted(tuple(r) for r in delta_trigger(df, "car_id", "ts_ms", "speed", "distance", **args).collect())
     assert small == large and len(small) > 0
+
+
+def test_block_wise_sessions_equal_session_windows(spark, sf001):
+    from flowmill.operators.windows import session_aggregate, session_aggregate_blocks
+    from flowmill.plans import sensors
+    readings = sensors.valid_readings(spark, sf001)
+    rng = random.Random(2)
+    ties = spark.createDataFrame([(rng.choice([1, 2]), rng.choice([0, 1, 2, 3, 4, 8, 9, 20, 24, 27, 31]) + 100 * k, 1)
+                                  for k in range(30) for _ in range(4)], "sensor_id int, recv_ms long, car_count int")
+    for df in (readings, ties):
+        aggs = [F.min("recv_ms").alias("first_ms"), F.max("recv_ms").alias("last_ms"),
+                F.sum("car_count").alias("cars"), F.count("*").alias("n")]
+        cols = ["sensor_id", "first_ms", "last_ms", "cars", "n", "session_start_ms", "session_end_ms"]
+        native = sorted(tuple(r) for r in session_aggregate(df, ["sensor_id"], "recv_ms", 3, aggs).select(*cols).collect())
+        blocks = sorted(tuple(r) for r in session_aggregate_blocks(df, ["sensor_id"], "recv_ms", 3, aggs,
+                                                                    block_ms=50).select(*cols).collect())
+        assert blocks == native and len(native) > 0
