@@ -133,3 +133,17 @@ def test_block_wise_sessions_equal_session_windows(spark, sf001):
         blocks = sorted(tuple(r) for r in session_aggregate_blocks(df, ["sensor_id"], "recv_ms", 3, aggs,
                                                                     block_ms=50).select(*cols).collect())
         assert blocks == native and len(native) > 0
+
+
+def test_keyed_asof_join_matches_brute_force(spark):
+    rng = random.Random(8)
+    left = [(i, rng.choice([1, 2, 3]), rng.randrange(0, 3000)) for i in range(150)]
+    right = list({(k, t): (k, t, float(j)) for j, (k, t) in
+                  enumerate((rng.choice([1, 2]), rng.randrange(0, 3000)) for _ in range(60))}.values())
+    ldf = spark.createDataFrame(left, "id long, k int, t long")
+    rdf = spark.createDataFrame(right, "k int, rt long, val double")
+    got = {r.id: (r.rt, r.val) for r in asof_join(ldf, rdf, "t", "rt", ["rt", "val"], block_ms=97,
+                                                  keys=["k"]).collect()}
+    for i, k, t in left:
+        cands = [(rt, v) for rk, rt, v in right if rk == k and rt <= t]
+        assert got[i] == (max(cands) if cands else (None, None))
