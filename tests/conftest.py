@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="flowmill-warehouse-"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
