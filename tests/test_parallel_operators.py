@@ -147,3 +147,12 @@ def test_keyed_asof_join_matches_brute_force(spark):
     for i, k, t in left:
         cands = [(rt, v) for rk, rt, v in right if rk == k and rt <= t]
         assert got[i] == (max(cands) if cands else (None, None))
+
+
+def test_exact_auc_paths_agree(spark):
+    rng = random.Random(9)
+    rows = [(float(rng.randrange(0, 50)), rng.random() < 0.3) for _ in range(400)]
+    df = spark.createDataFrame(rows, "score double, pos boolean")
+    one = exact_auc(df, "score", F.col("pos")).collect()[0]
+    blocks = exact_auc(df, "score", F.col("pos"), max_window_rows=0).collect()[0]
+    assert abs(one.auc - blocks.auc) < 1e-12 and one.positives == blocks.positives
