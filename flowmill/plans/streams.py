@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.functions.text import tokens
-from flowmill.operators.ingest import VALID, parse_ticks, tuple_text
+from flowmill.operators.ingest import VALID, decode_frames, parse_ticks, tuple_text
+from flowmill.plans.frames import report_columns
 from flowmill.session import run_dir
 from flowmill.streaming.core import read_latest, run_available, running_counts_stream, table_stream, write_updates
+from flowmill.streaming.stateful import transition_alerts_stream, window_join_stream
 
 WINDOW_SCHEMA = "code bigint, window_start_ms bigint, window_end_ms bigint, volume bigint, ticks bigint"
 
@@ -91,9 +93,6 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def frame_alerts_stream(frames: DataFrame) -> DataFrame:
     """Transition alerts with report lines from a stream of raw frames."""
-    from flowmill.operators.ingest import decode_frames
-    from flowmill.plans.frames import report_columns
-    from flowmill.streaming.stateful import transition_alerts_stream
     events = decode_frames(frames).where(F.col(VALID)).select("address", "frame_offset", "event_type")
     return report_columns(transition_alerts_stream(events, "address", "frame_offset", "event_type"))
 
@@ -117,11 +116,11 @@ def state_machine_alerts(spark: SparkSession, folder: str, files_per_batch: int
     query = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     run_available(query)
-    return read_once_per_batch(spark, f"{base}/alerts", ["frame_offset"]).select(
+    return read_once_per_batch(spark, f"{base}/alerts").select(
         "frame_offset", "address", "state", "event_type", "report")
 
 
-def read_once_per_batch(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+def read_once_per_batch(spark: SparkSession, out: str) -> DataFrame:
     """Rows of an append-mode ``foreachBatch`` output, one attempt per batch kept."""
     rows = spark.read.parquet(out)
     first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
@@ -135,7 +134,6 @@ def grades_salaries_join(spark: SparkSession, folder: str, size_ms: int = 2_000,
     that behind the newest event would be dropped, so ``delay`` must cover
     the feeds' lateness. Pairs are appended to a Parquet folder and read back.
     """
-    from flowmill.streaming.stateful import window_join_stream
     base = run_dir(spark, "grades_salaries_join")
     g = table_stream(spark, folder, "grades").select("name", "grade", F.col("ts_ms").alias("grade_ts_ms"))
     s = table_stream(spark, folder, "salaries").select("name", "salary", F.col("ts_ms").alias("salary_ts_ms"))
