@@ -156,3 +156,10 @@ def test_exact_auc_paths_agree(spark):
     one = exact_auc(df, "score", F.col("pos")).collect()[0]
     blocks = exact_auc(df, "score", F.col("pos"), max_window_rows=0).collect()[0]
     assert abs(one.auc - blocks.auc) < 1e-12 and one.positives == blocks.positives
+
+
+def test_text_file_prefix_filter_reaches_the_parquet_scan(spark, sf001):
+    from flowmill.plans import text_files
+    plan = _plan(text_files.word_count_space(spark, sf001))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "StringStartsWith(path,prose/)" in scan and "recv_ms" not in scan.split("ReadSchema")[1]
