@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmill.llm.components import connected_components
@@ -87,11 +87,11 @@ def _sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
                 else:
                     names.append(None)
                     sets.append(None)
-            yield record_batch(doc_id=rows["doc_id"], n_shingles=pa.array(sizes, pa.int64()),
+            yield record_batch(doc_id=rows["doc_id"], text_key=rows["text_key"], n_shingles=pa.array(sizes, pa.int64()),
                                node=pa.array(names, pa.int64()), members=pa.array(sets, pa.binary()))
 
-    return cut_lineage(map_arrow(docs.select("doc_id", "text"), describe,
-                                 "doc_id bigint, n_shingles bigint, node bigint, members binary"), "shingle-sets")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return cut_lineage(map_arrow(keyed, describe, "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, members binary"), "shingle-sets")
 
 
 def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
@@ -195,14 +195,11 @@ def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         yield waiting
 
 
-def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 75, side: int = 2048) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``component`` for every row; no component where no link is possible.
 
-    A component is named by its smallest ``doc_id``. Texts without words have
-    an empty set and no links. A row without an id is named by the
-    others of its group, or null when it is alone. Sets are named by 64-bit
-    hashes; two different ones among a billion are confused with a chance of
-    about three in a hundred.
+    Sets are named by 64-bit hashes; two different ones among a billion are
+    confused with a chance of about three in a hundred.
     """
     rows = _sets(docs, size, threshold)
 
@@ -228,13 +225,39 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 75, s
         "least < most").select(*tile)
     rest = placed.join(open_tiles, tile).join(sets.select("node", "n_shingles", "signature"), "node")
     links = starred.unionByName(_linked(_close_pairs(rest, threshold, side), sets, threshold))
-    named = rows.select("doc_id", "n_shingles", "node").join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    return rows.select("doc_id", "text_key", "n_shingles", "node").join(
+        connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
+
+
+def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 75, side: int = 2048) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+
+    A component is named by its smallest ``doc_id``. Texts without words have
+    an empty set and no links. A row without an id is named by the
+    others of its group, or null when it is alone.
+    """
+    named = _grouped(docs, size, threshold, side)
     least = named.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(least, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each_group(docs: DataFrame, size: int = 5, threshold: int = 75, side: int = 2048) -> DataFrame:
+    """``docs`` without all but one row of each group of near copies, the one with the smallest id; columns unchanged."""
+    named = cut_lineage(_grouped(docs, size, threshold, side), "near-copy-groups")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    first = named.where("component is not null").groupBy("component").agg(F.min(row).alias("first"))
+    doc, key, keep, place = (free_name(docs, c) for c in ("group_doc", "text_key", "keep", "place"))
+    decided = (named.where("component is not null").join(first, "component")
+               .select(F.col("doc_id").alias(doc), F.col("text_key").alias(key), (row == F.col("first")).alias(keep)).distinct())
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    joined = keyed.join(decided, (keyed[key] == decided[key]) & keyed["doc_id"].eqNullSafe(decided[doc]), "left").select(
+        *[keyed[c] for c in docs.columns], keyed[key], decided[keep])
+    repeats = Window.partitionBy(key, "doc_id").orderBy(key)
+    return joined.where(F.coalesce(F.col(keep), F.lit(True))).withColumn(place, F.row_number().over(repeats)).where(
+        F.col(keep).isNull() | (F.col(place) == 1)).select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each row of ``documents`` belongs to."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
