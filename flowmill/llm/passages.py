@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowmill.llm.countmin import choose_bits, mark_repeated, maybe_repeated
 from flowmill.llm.tables import map_arrow, record_batch
 from flowmill.llm.textblocks import TextBlock, covered, find_words, in_text_repeats, per_text, text_blocks
-from flowmill.session import cut_lineage, read_table
+from flowmill.session import read_table
 
 #: Documents without an id come after all others.
 _LAST = 2**63 - 1
@@ -47,8 +47,8 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
             ids = rows["doc_id"].to_numpy(zero_copy_only=False)
             yield record_batch(window=hashes[once].view(np.int64), doc_id=ids[docs_of[once]])
 
-    found = cut_lineage(map_arrow(docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), "text"), candidates,
-                                  "window bigint, doc_id bigint"), "window-candidates")
+    found = map_arrow(docs.select(F.coalesce("doc_id", F.lit(_LAST)).alias("doc_id"), "text"), candidates,
+                      "window bigint, doc_id bigint")
     owners = found.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where(
         "owner < last").select("window", "owner")
     return (found.join(owners, "window").where("doc_id > owner")
