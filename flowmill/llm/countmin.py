@@ -52,8 +52,22 @@ def mark_repeated(docs: DataFrame, hashes: Callable[[TextBlock], np.ndarray], bi
         if size:
             yield _by_slice(np.concatenate(waiting))
 
-    path = run_dir(docs.sparkSession, "repeated-cells")
-    counts = map_arrow(docs.select(text), count, "slice int, cells binary")
+    return _write_marks(map_arrow(docs.select(text), count, "slice int, cells binary"))
+
+
+def mark_keys(keys: DataFrame, bits: int) -> str:
+    """Write marks for every value of the only column of ``keys``, 64-bit hashes, and return their path."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cells = (batch[0].to_numpy().view(np.uint64) >> np.uint64(64 - bits)).astype(np.uint32)
+                yield _by_slice(np.repeat(cells, 2))
+
+    return _write_marks(map_arrow(keys, count, "slice int, cells binary"))
+
+
+def _write_marks(counts: DataFrame) -> str:
+    path = run_dir(counts.sparkSession, "repeated-cells")
     merged = map_arrow(counts.repartition("slice").sortWithinPartitions("slice"), _merge, "slice int, marks binary")
     merged.write.parquet(path)
     return path
@@ -97,7 +111,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from marks()
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _load(path: str, bits: int) -> np.ndarray:
     files, inner = pa.fs.FileSystem.from_uri(path)
     marks = np.zeros((1 << (bits - _SLICE_BITS), 1 << (_SLICE_BITS - 3)), dtype=np.uint8)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from flowmill.llm.components import connected_components
 from flowmill.llm.countmin import choose_bits, mark_repeated, maybe_repeated
-from flowmill.llm.tables import free_name, map_arrow, record_batch
+from flowmill.llm.tables import free_name, map_arrow, record_batch, whole_runs
 from flowmill.llm.textblocks import TextBlock, find_words, in_text_repeats, mix, text_blocks
 from flowmill.session import cut_lineage, read_table
 
@@ -152,7 +152,7 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
     square = [*tile, "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _whole_runs(batches, square):
+        for part in whole_runs(batches, square):
             columns = [part[c].to_numpy() for c in square]
             group = np.cumsum(np.concatenate([[False], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
             chunk, low, high = (part[c].to_numpy() for c in ("chunk", "low", "high"))
@@ -175,26 +175,6 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
     return map_arrow(sorted_squares, compare, "a bigint, b bigint").distinct()
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that rows with equal ``keys`` stay together."""
-    waiting = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if waiting is None else pa.concat_tables([waiting, table])
-        if not len(table):
-            continue
-        last = np.ones(len(table), dtype=bool)
-        for key in keys:
-            values = table[key].to_numpy()
-            last &= values == values[-1]
-        cut = int(np.argmax(last))
-        if cut:
-            yield table.slice(0, cut)
-        waiting = table.slice(cut)
-    if waiting is not None and len(waiting):
-        yield waiting
-
-
 def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``component`` for every row; no component where no link is possible.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -27,3 +28,23 @@ def record_batch(**columns) -> pa.RecordBatch:
     """A record batch from named arrays."""
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()],
                                       names=list(columns))
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that rows with equal ``keys`` stay together."""
+    waiting = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if waiting is None else pa.concat_tables([waiting, table])
+        if not len(table):
+            continue
+        last = np.ones(len(table), dtype=bool)
+        for key in keys:
+            values = table[key].to_numpy()
+            last &= values == values[-1]
+        cut = int(np.argmax(last))
+        if cut:
+            yield table.slice(0, cut)
+        waiting = table.slice(cut)
+    if waiting is not None and len(waiting):
+        yield waiting
