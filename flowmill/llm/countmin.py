@@ -28,7 +28,7 @@ from flowmill.llm.textblocks import TextBlock, text_blocks
 from flowmill.session import run_dir
 
 _SLICE_BITS = 16
-_FLUSH = 4_000_000
+_FLUSH = 2_000_000
 
 
 def choose_bits(docs: DataFrame, text: str = "text", cells_a_byte: float = 1.3, max_bits: int = 30) -> int:
@@ -111,7 +111,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from marks()
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _load(path: str, bits: int) -> np.ndarray:
     files, inner = pa.fs.FileSystem.from_uri(path)
     marks = np.zeros((1 << (bits - _SLICE_BITS), 1 << (_SLICE_BITS - 3)), dtype=np.uint8)

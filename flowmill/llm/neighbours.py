@@ -67,7 +67,7 @@ def _sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     def distinct(block: TextBlock) -> np.ndarray:
         return shingle_sets(block, size)[1]
 
-    bits = choose_bits(docs)
+    bits = choose_bits(docs, cells_a_byte=0.6)
     marks = mark_repeated(docs, distinct, bits)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

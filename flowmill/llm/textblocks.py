@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -47,7 +47,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(1 << 21, 1 << size.bit_length()))
+    return _powers(max(1 << 20, 1 << size.bit_length()))
 
 
 @dataclass
