@@ -73,6 +73,8 @@ def edit_distance(item: bytes, region: bytes, limit: int) -> int:
     """
     if item in region:
         return 0
+    if len(region) < len(item) - limit:
+        return limit + 1
     text, width = np.frombuffer(region, dtype=np.uint8), len(region) - len(item) + 2 * limit + 1
     steps = np.arange(width)
     offsets = steps - limit

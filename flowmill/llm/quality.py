@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from flowmill.llm.tables import free_name, map_arrow
 from flowmill.llm.textblocks import TextBlock, covered, find_words, in_text_repeats, per_text, text_blocks
@@ -104,7 +105,7 @@ def base_failed(c: Column, min_words: int = 50, max_repeat_percent: int = 50) ->
     return (c["n_words"] < min_words) | (100 * c["n_repeat_words"] > max_repeat_percent * c["n_words"])
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _distance(x: pd.Series, centre: pd.Series, inverse: pd.Series) -> pd.Series:
     """Squared Mahalanobis distance of feature vectors from their groups' centres; null without a group."""
     known = centre.notna()
