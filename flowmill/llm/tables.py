@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
+_BATCH_ROWS = 1000
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}
@@ -20,7 +23,14 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` under a short name, so that calls read like other transformations."""
+    """``mapInArrow`` in batches of at most ``_BATCH_ROWS`` rows, so that long texts don't fill the workers' memory.
+
+    The limit is a setting of the session and stays lowered.
+    """
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(limit)) <= _BATCH_ROWS:
+        conf.set(limit, str(_BATCH_ROWS))
     return df.mapInArrow(function, schema)
 
 
