@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = "^[+-]?[0-9]+$"
-DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# The end is \\z, because $ also matches before a final line break.
+INTEGER_TEXT = "^[+-]?[0-9]+\\z"
+DECIMAL_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
+NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,6 +34,12 @@ def strict_decimal(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def strict_number(text: Column | str) -> Column:
+    """``text`` as a double when it is a number, with an exponent or not, and blanks around it, else null."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+
+
 WHITE_SPACE = " \t\n\u000B\f\r"
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmill.functions.binary import le_int32, le_int32_hex
-from flowmill.functions.numbers import strict_decimal, strict_int, strip_space
+from flowmill.functions.numbers import NUMBER_TEXT, strict_decimal, strict_int, strict_number, strip_space
 
 VALID = "is_valid"
 
@@ -29,18 +29,22 @@ def split_valid(parsed: DataFrame, columns: list[str], quarantine_columns: list[
 
 
 def write_with_quarantine(parsed: DataFrame, path: str, columns: list[str],
-                          quarantine_columns: list[str], fmt: str = "parquet") -> tuple[str, str]:
+                          quarantine_columns: list[str],
+                          fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
     """Write valid rows and quarantine in one pass over the input.
 
-    Rows go to ``path/status=valid`` and ``path/status=quarantine``; the two
-    paths are returned. One job reads the raw input once, whatever its size.
+    Rows go to ``path/status=valid`` and ``path/status=quarantine`` and are
+    returned as two tables, either of which may be empty. One job reads the
+    raw input once, whatever its size.
     """
     extra = [c for c in quarantine_columns if c not in columns]
-    (parsed
-     .select(*columns, *[F.when(~F.col(VALID), F.col(c)).alias(c) for c in extra],
-             F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
-     .write.mode("error").partitionBy("status").format(fmt).save(path))
-    return f"{path}/status=valid", f"{path}/status=quarantine"
+    written = parsed.select(
+        *columns, *[F.when(~F.col(VALID), F.col(c)).alias(c) for c in extra],
+        F.when(F.col(VALID), F.lit("valid")).otherwise(F.lit("quarantine")).alias("status"))
+    written.write.mode("error").partitionBy("status").format(fmt).save(path)
+    back = parsed.sparkSession.read.schema(written.schema).format(fmt).load(path)
+    return (back.where("status = 'valid'").select(*columns),
+            back.where("status = 'quarantine'").select(*quarantine_columns))
 
 
 # ---------------------------------------------------------------- tick lines
@@ -145,20 +149,23 @@ def parse_posts(posts: DataFrame, raw: str = "raw") -> DataFrame:
 
     A post is valid when its raw text is a complete JSON object whose
     ``text`` is a string and whose ``user`` is an object with a string
-    ``lang``. Truncated or empty JSON does not parse and is invalid, and so
+    ``lang``. Truncated or empty JSON does not parse and is invalid, as is
+    an object with anything after it (it is read as an array's first element, with its own check sum as the second), and so
     is a post whose ``text`` or ``user.lang`` is null or missing. The JSON is
     parsed once per post into Spark's variant type, inside the JVM.
     """
-    v = F.try_parse_json(F.col(raw))
+    check = F.crc32(F.col(raw))
+    v = F.try_parse_json(F.concat(F.lit("["), F.col(raw), F.lit(","), check, F.lit("]")))
     ok = F.coalesce(
-        (_json_type(v, "$.text") == F.lit("STRING"))
-        & (_json_type(v, "$.user.lang") == F.lit("STRING"))
-        & _json_type(v, "$.user").startswith("OBJECT"),
+        (F.try_variant_get(v, "$[1]", "bigint") == check)
+        & (_json_type(v, "$[0].text") == F.lit("STRING"))
+        & (_json_type(v, "$[0].user.lang") == F.lit("STRING"))
+        & _json_type(v, "$[0].user").startswith("OBJECT"),
         F.lit(False))
     return posts.select(
         "*",
-        F.when(ok, F.variant_get(v, "$.user.lang", "string")).alias("lang"),
-        F.when(ok, F.variant_get(v, "$.text", "string")).alias("text"),
+        F.when(ok, F.variant_get(v, "$[0].user.lang", "string")).alias("lang"),
+        F.when(ok, F.variant_get(v, "$[0].text", "string")).alias("text"),
         ok.alias(VALID))
 
 
@@ -206,7 +213,7 @@ def parse_headerless_csv(lines: DataFrame, names: list[str], line: str = "line",
 def parse_demand(lines: DataFrame, line: str = "line") -> DataFrame:
     """Hourly demand lines as 17 named text fields; ``cnt`` is read as a double (null if not a number)."""
     parsed = parse_headerless_csv(lines, DEMAND_COLUMNS, line)
-    return parsed.withColumn("cnt", F.col("cnt").try_cast("double"))
+    return parsed.withColumn("cnt", strict_number("cnt"))
 
 
 # ---------------------------------------------------------------- tuple lines
@@ -242,9 +249,6 @@ def parse_tuple_text(lines: DataFrame, names: list[str], types: list[str], line:
 
 # ---------------------------------------------------------------- vector lines
 
-NUMBER_TEXT = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-
-
 def _numbers(text: Column, sep: str = " ") -> tuple[Column, Column]:
     """The doubles of ``sep``-separated text, and whether every part is a number."""
     parts = F.split(text, sep, -1)

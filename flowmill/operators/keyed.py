@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowmill.operators.fold import delta_trigger_blocks, delta_trigger_max
+from flowmill.operators.fold import delta_trigger_blocks
 from flowmill.operators.ordered import add_positions, add_running_sum, time_block
 from flowmill.operators.state_machine import check_transitions
-from flowmill.operators.windows import session_aggregate, session_aggregate_blocks, window_aggregate
+from flowmill.operators.windows import session_aggregate_blocks, window_aggregate
 from flowmill.streaming import stateful
 from flowmill.streaming.windows import session_stream, window_stream
 
@@ -50,16 +50,10 @@ def delta_trigger(df: DataFrame, key: str, time: str, value: str, measure: str,
                   threshold: float = 50.0, evict_ms: int = 10_000, block_rows: int = 65_536) -> DataFrame:
     """Fire after ``measure`` grows by more than ``threshold``; report the top ``value`` of the last ``evict_ms``.
 
-    On a table, the largest key's row count is measured first (one small
-    aggregation). When every key fits in ``block_rows``, each key is folded
-    in one pass of a sorted partition; otherwise the block-wise form splits
-    large keys over many tasks. Both give the same rows.
+    On a table, the rows of a key are folded in blocks of ``block_rows``, so a large key is spread over many tasks.
     """
     if df.isStreaming:
         return stateful.delta_trigger_stream(df, key, time, value, measure, tiebreak, threshold, evict_ms)
-    largest = df.groupBy(key).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= block_rows:
-        return delta_trigger_max(df, key, time, value, measure, tiebreak, threshold, evict_ms)
     return delta_trigger_blocks(df, key, time, value, measure, tiebreak, threshold, evict_ms, block_rows)
 
 
@@ -72,17 +66,11 @@ def time_windows(df: DataFrame, keys: Sequence[str], ms: str, size_ms: int, aggs
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ms: str, gap_ms: int, aggs: Sequence[Column],
-             delay: str = "1 hour", max_key_rows: int = 1_000_000) -> DataFrame:
+             delay: str = "1 hour") -> DataFrame:
     """Aggregates per key and session; rows at most ``gap_ms`` apart share a session.
 
-    On a table, the largest key's row count is measured first. Up to
-    ``max_key_rows`` Spark's ``session_window`` (one shuffle by key) is used;
-    beyond it the block-wise form spreads a busy key over many tasks. Both
-    give the same sessions.
+    On a table, sessions are built from blocks of time, so a busy key is spread over many tasks.
     """
     if df.isStreaming:
         return session_stream(df, keys, ms, gap_ms, aggs, delay)
-    largest = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= max_key_rows:
-        return session_aggregate(df, keys, ms, gap_ms, aggs)
     return session_aggregate_blocks(df, keys, ms, gap_ms, aggs)

@@ -6,32 +6,26 @@ never leave the executors; only a handful of numbers reach the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmill.operators.ordered import add_running_sum, quantile_block
+from flowmill.operators.ordered import RANGE_BLOCK, add_running_sum, with_range_blocks
 
 
-def exact_auc(df: DataFrame, score: str, positive: F.Column, max_window_rows: int = 1_000_000) -> DataFrame:
+def exact_auc(df: DataFrame, score: str, positive: F.Column) -> DataFrame:
     """Area under the ROC curve of ``score`` for the rows where ``positive`` holds.
 
     The probability that a random positive row scores higher than a random
     negative one, ties counting one half, over all rows with no binning.
-    Rows are counted per distinct score. With at most ``max_window_rows``
-    distinct scores (counted first), one window over that per-score table
-    gives the negatives below each score; beyond that a block-wise running
-    sum does, so the work stays distributed however many distinct scores
+    Rows are counted per distinct score, and a running sum over ranges of
+    scores gives the negatives below each, so the work stays distributed however many distinct scores
     there are. One row: ``auc, positives, negatives`` (``auc`` null when a
     class is empty).
     """
     per_score = (df.select(F.col(score).alias("__s"), positive.cast("boolean").alias("__p"))
                  .groupBy("__s").agg(F.count(F.when(F.col("__p"), F.lit(1))).alias("__pos"),
                                      F.count(F.when(~F.col("__p"), F.lit(1))).alias("__neg")))
-    if per_score.count() <= max_window_rows:
-        upto = Window.orderBy("__s").rowsBetween(Window.unboundedPreceding, 0)
-        running = per_score.withColumn("__neg_upto", F.sum("__neg").over(upto))
-    else:
-        running = add_running_sum(per_score, "__neg", ["__s"], quantile_block(per_score, "__s"), name="__neg_upto")
+    running = add_running_sum(with_range_blocks(per_score, ["__s"]), "__neg", ["__s"], F.col(RANGE_BLOCK), name="__neg_upto")
     below = F.col("__neg_upto") - F.col("__neg")
     totals = running.agg(
         F.sum(F.col("__pos") * (below + F.col("__neg") * 0.5)).alias("__num"),

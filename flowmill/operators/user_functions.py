@@ -79,7 +79,9 @@ def async_enrich(df: DataFrame, lookup: Callable[[object], object], input_col: s
         f", `{output_col}` {output_type}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with concurrent.futures.ThreadPoolExecutor(max_workers=capacity) as pool:
+        # Not a with block: leaving one waits for calls that may never return.
+        pool = concurrent.futures.ThreadPoolExecutor(max_workers=capacity)
+        try:
             for pdf in batches:
                 values = pdf[input_col].tolist()
                 results: list[object] = [None] * len(values)
@@ -92,6 +94,8 @@ def async_enrich(df: DataFrame, lookup: Callable[[object], object], input_col: s
                 order.extend(_drain(pending, results, one=False))
                 pdf = pdf.assign(**{output_col: results})
                 yield pdf if ordered else pdf.iloc[order]
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
     return df.mapInPandas(run, out_schema)
 
 

@@ -58,7 +58,7 @@ def binary_events_decode(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "decoded_frames")
     good, _ = write_with_quarantine(parsed_frames(spark, folder), out,
                                     ["frame_offset", "address", "event_type"], ["frame_offset"])
-    return spark.read.parquet(good).select("frame_offset", "address", "event_type")
+    return good.select("frame_offset", "address", "event_type")
 
 
 def frame_quarantine(spark: SparkSession, folder: str) -> DataFrame:

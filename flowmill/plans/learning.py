@@ -20,6 +20,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowmill.functions.numbers import strict_number
 from flowmill.operators.ingest import (CREDIT_COLUMNS, DEMAND_COLUMNS, VALID, parse_credit, parse_demand,
                                        parse_dirty_tsv, parse_vector_lines, write_with_quarantine)
 from flowmill.operators.metrics import error_rate, exact_auc, regression_metrics
@@ -60,7 +61,7 @@ def credit_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse credit lines once, writing applications and the quarantine (raw lines)."""
     out = run_dir(spark, "credit")
     good, _ = write_with_quarantine(parsed_credit(spark, folder), out, CREDIT_COLUMNS, ["line"])
-    return spark.read.parquet(good).select(*CREDIT_COLUMNS)
+    return good.select(*CREDIT_COLUMNS)
 
 
 CREDIT_CLASS_SUMMARY_SQL = with_credit("""
@@ -249,7 +250,7 @@ FROM scored, m GROUP BY m.mean
 
 def demand_fixed_regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Regression metrics of registered riders as a fixed prediction of the hourly count."""
-    rows = demand(spark, folder).select(F.col("cnt"), F.col("registered").try_cast("double").alias("pred"))
+    rows = demand(spark, folder).select(F.col("cnt"), strict_number("registered").alias("pred"))
     return regression_metrics(rows, "pred", "cnt")
 
 

@@ -48,7 +48,7 @@ def lexicon_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the lexicon once, writing valid rows and the quarantine (raw lines)."""
     out = run_dir(spark, "lexicon")
     good, _ = write_with_quarantine(parsed_lexicon(spark, folder), out, LEXICON_COLUMNS, ["line"])
-    return spark.read.parquet(good).select(*LEXICON_COLUMNS)
+    return good.select(*LEXICON_COLUMNS)
 
 
 LEXICON_BY_VALENCE_SQL = with_lexicon("""

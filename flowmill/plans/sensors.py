@@ -51,7 +51,7 @@ def sensor_counts_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "sensor_readings")
     good, _ = write_with_quarantine(parsed_readings(spark, folder), out,
                                     ["recv_ms", "sensor_id", "car_count"], ["recv_ms", "line"])
-    return spark.read.parquet(good).select("recv_ms", "sensor_id", "car_count")
+    return good.select("recv_ms", "sensor_id", "car_count")
 
 
 def sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,16 +40,16 @@ def tick_window_stream(lines: DataFrame, size_ms: int = 3_000, allowance: str =
 
 
 def trade_volume_windows(spark: SparkSession, folder: str, size_ms: int = 3_000,
-                         allowance: str = "1 hour") -> DataFrame:
+                         allowance: str = "1 hour", out: str | None = None) -> DataFrame:
     """Trade volume per code in 3-second event-time windows, from the raw tick stream to written results.
 
     Two queries read the stream: one keeps the window totals and writes
     each micro-batch's updated windows as JSON text (one folder per batch
     id, overwritten if the batch is replayed); the other appends invalid
     lines to a quarantine folder. The latest version of each window is
-    returned.
+    returned. With the same ``out`` folder, a later run goes on with the files that came in between.
     """
-    base = run_dir(spark, "trade_volume_windows")
+    base = out or run_dir(spark, "trade_volume_windows")
     lines = table_stream(spark, folder, "trade_lines")
     windows = tick_window_stream(lines, size_ms, allowance)
     q1 = write_updates(windows, f"{base}/windows", f"{base}/checkpoint-windows", fmt="json")
@@ -97,21 +97,24 @@ def frame_alerts_stream(frames: DataFrame) -> DataFrame:
     return report_columns(transition_alerts_stream(events, "address", "frame_offset", "event_type"))
 
 
-def state_machine_alerts(spark: SparkSession, folder: str, files_per_batch: int = 16) -> DataFrame:
+def state_machine_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Check each address's protocol events against the transition table, reading the frame log as a stream.
 
-    The address state lives in the state store under the run's checkpoint,
-    so a restart continues without lost or repeated alerts. Each micro-batch
-    takes at most ``files_per_batch`` log files, which bounds the rows of one
-    address that a task sorts at once. Alerts are written as report text
-    lines and as a table, which is read back.
+    A run takes all files that have arrived as one micro-batch, in which the
+    events of an address are ordered by offset, so the layout of the files does not matter.
+    With the same ``out`` folder, a later run goes on from the saved address states
+    with the files that came in between, whose offsets follow those before.
+    Alerts are written as report text lines and as a table, which is read back.
     """
-    base = run_dir(spark, "state_machine_alerts")
-    alerts = frame_alerts_stream(table_stream(spark, folder, "event_frames", max_files_per_trigger=files_per_batch))
+    base = out or run_dir(spark, "state_machine_alerts")
+    alerts = frame_alerts_stream(table_stream(spark, folder, "event_frames"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("error").parquet(f"{base}/alerts/batch={batch_id}/attempt={uuid.uuid4().hex}")
-        batch.select("report").write.mode("error").text(f"{base}/reports/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        batch.persist()
+        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.select("report").write.mode("error").text(f"{base}/reports/{attempt}")
+        batch.write.mode("error").parquet(f"{base}/alerts/{attempt}")
+        batch.unpersist()
 
     query = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())

@@ -312,7 +312,7 @@ def tuple_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "seed_pairs")
     good, _ = write_with_quarantine(parsed_seeds(spark, folder), out, ["path", "line_no", "a", "b"],
                                     ["path", "line_no"])
-    return spark.read.parquet(good).select("path", "line_no", "a", "b")
+    return good.select("path", "line_no", "a", "b")
 
 
 ITERATE_PAIR_STEPS_SQL = f"""

@@ -74,8 +74,8 @@ def trade_ticks_ingest(spark: SparkSession, folder: str) -> DataFrame:
     The quarantine holds ``line_id`` and the raw line of every invalid line.
     """
     out = run_dir(spark, "trade_ticks")
-    good_path, _ = write_with_quarantine(parsed_ticks(spark, folder), out, TICK_COLUMNS, ["line_id", "line"])
-    return spark.read.parquet(good_path).select(*TICK_COLUMNS)
+    good, _ = write_with_quarantine(parsed_ticks(spark, folder), out, TICK_COLUMNS, ["line_id", "line"])
+    return good.select(*TICK_COLUMNS)
 
 
 def tick_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +212,7 @@ def write_tick_routes(spark: SparkSession, folder: str, out: str) -> dict[str, D
     """Write one output folder per route in a single pass and return the outputs as tables."""
     routed = routed_ticks(spark, folder).select(*TICK_COLUMNS, "route")
     routed.write.mode("error").partitionBy("route").parquet(out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(routed.schema).parquet(out)
     return route_outputs(back, TICK_ROUTES)
 
 

@@ -149,13 +149,13 @@ def test_keyed_asof_join_matches_brute_force(spark):
         assert got[i] == (max(cands) if cands else (None, None))
 
 
-def test_exact_auc_paths_agree(spark):
+def test_exact_auc_equals_pairwise_count(spark):
     rng = random.Random(9)
     rows = [(float(rng.randrange(0, 50)), rng.random() < 0.3) for _ in range(400)]
-    df = spark.createDataFrame(rows, "score double, pos boolean")
-    one = exact_auc(df, "score", F.col("pos")).collect()[0]
-    blocks = exact_auc(df, "score", F.col("pos"), max_window_rows=0).collect()[0]
-    assert abs(one.auc - blocks.auc) < 1e-12 and one.positives == blocks.positives
+    found = exact_auc(spark.createDataFrame(rows, "score double, pos boolean"), "score", F.col("pos")).collect()[0]
+    good, bad = [s for s, p in rows if p], [s for s, p in rows if not p]
+    wins = sum((g > b) + 0.5 * (g == b) for g in good for b in bad)
+    assert abs(found.auc - wins / (len(good) * len(bad))) < 1e-12 and found.positives == len(good)
 
 
 def test_text_file_prefix_filter_reaches_the_parquet_scan(spark, sf001):
