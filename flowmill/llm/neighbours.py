@@ -8,8 +8,8 @@ of their union. The join works in four steps.
    are taken together.
 2. Linked sets have similar sizes and share one of their first n-grams in hash
    order. Sets are dealt into tiles by such an n-gram and a band of sizes.
-3. In each tile, all sets are compared with one of them. This settles
-   large groups of near copies with one comparison each.
+3. One set of each tile is its pivot. Every set is compared with one pivot that its
+   signature allows. This settles large groups of near copies with one comparison each.
 4. Sets of a tile that are not yet in one group are compared by bitmap
    signatures. The bits in which two signatures differ bound the overlap from
    above; pairs that may still reach the threshold are decided by exact
@@ -115,8 +115,35 @@ def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
     return map_arrow(sets.select("node", "n_shingles", "members"), deal, "key bigint, band int, node bigint")
 
 
+def _may_link(size: np.ndarray, other: np.ndarray, bits: np.ndarray, other_bits: np.ndarray, threshold: int) -> np.ndarray:
+    """Whether sets of these sizes and signatures may reach the threshold."""
+    total = size + other
+    apart = np.bitwise_count(bits ^ other_bits).sum(axis=1, dtype=np.int64)
+    return (100 + threshold) * (total - apart) >= 2 * threshold * total
+
+
+def _signature_bits(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), dtype=np.uint64).reshape(len(signatures), -1)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose signatures allow a link."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                fit = _may_link(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), _signature_bits(batch["bits_a"]),
+                                _signature_bits(batch["bits_b"]), threshold)
+                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(fit))
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
+                           F.col("signature").alias(f"bits_{name}"))
+
+    return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), bound, "a bigint, b bigint")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets reach the threshold, by bitmap bound and then exact intersection."""
+    """The pairs ``(a, b)`` whose sets reach the threshold, by exact intersection."""
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
@@ -157,7 +184,7 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
             group = np.cumsum(np.concatenate([[False], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
             chunk, low, high = (part[c].to_numpy() for c in ("chunk", "low", "high"))
             node, component, size = (part[c].to_numpy() for c in ("node", "component", "n_shingles"))
-            bits = np.frombuffer(b"".join(part["signature"].to_pylist()), dtype=np.uint64).reshape(len(node), -1)
+            bits = _signature_bits(part["signature"])
             last = np.searchsorted(group, group, side="right")
             for step in range(1, int((last - np.arange(len(node))).max())):
                 i = np.flatnonzero(np.arange(len(node)) + step < last)
@@ -165,9 +192,7 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
                 fit = (component[i] != component[j]) & ((low[i] == high[i]) | (chunk[i] != chunk[j]))
                 fit &= 100 * np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j])
                 i, j = i[fit], j[fit]
-                total = size[i] + size[j]
-                apart = np.bitwise_count(bits[i] ^ bits[j]).sum(axis=1, dtype=np.int64)
-                fit = (100 + threshold) * (total - apart) >= 2 * threshold * total
+                fit = _may_link(size[i], size[j], bits[i], bits[j], threshold)
                 if fit.any():
                     yield record_batch(a=np.minimum(node[i], node[j])[fit], b=np.maximum(node[i], node[j])[fit])
 
@@ -196,8 +221,9 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
     tiles = _tiles(sets, threshold)
     pivots = tiles.groupBy(*tile).agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
     tiles = cut_lineage(tiles.join(pivots.select(*tile, "pivot"), tile), "tiles")
-    starred = cut_lineage(_linked(tiles.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-                                  .distinct(), sets, threshold), "links-to-pivots")
+    to_pivots = tiles.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    nearest = _possible(to_pivots, sets, threshold).groupBy("b").agg(F.min("a").alias("a"))
+    starred = cut_lineage(_linked(nearest, sets, threshold), "links-to-pivots")
     groups = connected_components(starred)
     placed = tiles.select(*tile, "node").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
