@@ -13,7 +13,8 @@ of their union. The join works in four steps.
 4. Sets of a tile that are not yet in one group are compared by bitmap
    signatures. The bits in which two signatures differ bound the overlap from
    above; pairs that may still reach the threshold are decided by exact
-   intersection of the sorted sets.
+   intersection of the sorted sets, first one pair for every two groups, then
+   all pairs whose groups are still apart.
 
 Tiles are cut into squares of bounded side, so no task holds a whole large tile.
 """
@@ -165,7 +166,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
-    """Pairs of a tile that are in different groups and whose signatures allow a link.
+    """Pairs ``(a, b)`` of a tile that are in different groups and whose signatures allow a link, with their groups.
 
     ``rows`` has key, band, node, component, n_shingles and signature. A tile with
     more than ``side`` sets is cut into chunks, and every two chunks meet in a square.
@@ -194,10 +195,12 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
                 i, j = i[fit], j[fit]
                 fit = _may_link(size[i], size[j], bits[i], bits[j], threshold)
                 if fit.any():
-                    yield record_batch(a=np.minimum(node[i], node[j])[fit], b=np.maximum(node[i], node[j])[fit])
+                    i, j = i[fit], j[fit]
+                    i, j = np.where(component[i] < component[j], i, j), np.where(component[i] < component[j], j, i)
+                    yield record_batch(a=node[i], b=node[j], group_a=component[i], group_b=component[j])
 
     sorted_squares = squares.repartition(*square).sortWithinPartitions(*square)
-    return map_arrow(sorted_squares, compare, "a bigint, b bigint").distinct()
+    return map_arrow(sorted_squares, compare, "a bigint, b bigint, group_a bigint, group_b bigint").distinct()
 
 
 def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame:
@@ -230,7 +233,14 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
     open_tiles = placed.groupBy(*tile).agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least < most").select(*tile)
     rest = placed.join(open_tiles, tile).join(sets.select("node", "n_shingles", "signature"), "node")
-    links = starred.unionByName(_linked(_close_pairs(rest, threshold, side), sets, threshold))
+    close = cut_lineage(_close_pairs(rest, threshold, side), "close-pairs")
+    one = close.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
+    links = cut_lineage(starred.unionByName(_linked(one, sets, threshold)), "links-between-groups")
+    groups = connected_components(links)
+    sides = [groups.select(F.col("node").alias(name), F.col("component").alias(f"now_{name}")) for name in ("a", "b")]
+    apart = close.join(sides[0], "a", "left").join(sides[1], "b", "left").where(
+        F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).select("a", "b")
+    links = links.unionByName(_linked(apart, sets, threshold))
     return rows.select("doc_id", "text_key", "n_shingles", "node").join(
         connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
 
