@@ -156,6 +156,7 @@ def fit_groups(rows: DataFrame, steps: int = 3, support: float = 0.6) -> DataFra
         found = cut_lineage(found.coalesce(1), f"robust-fit-{step}")
         near = rows.join(found, "group").select("group", "x", _distance("x", "centre", "inverse").alias("distance"))
         limits = near.groupBy("group").agg(F.percentile_approx("distance", support, 1000).alias("limit"))
+        limits = cut_lineage(limits.coalesce(1), f"robust-limits-{step}")
         found = _moments(near.join(limits, "group").where("distance <= limit"))
     return found
 
