@@ -4,7 +4,7 @@ Every partition counts its hashes in cells; the partition sketches are merged
 cell by cell, and cells that reach two are marked. A cell can only
 overestimate, so a hash whose cell is not marked is certain to be alone. The
 marks are one bit a cell and are written to the shared folder, where each
-Python worker reads them once.
+task reads them once.
 
 The number of cells follows the size of the input up to ``max_bits``. Beyond
 that more lonely hashes pass the filter and the exact step that follows has
@@ -14,7 +14,6 @@ more rows, but no repeated hash is ever lost.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowmill.llm.tables import map_arrow, record_batch
+from flowmill.llm.tables import LatestResult, map_arrow, record_batch
 from flowmill.llm.textblocks import TextBlock, text_blocks
 from flowmill.session import run_dir
 
@@ -111,7 +110,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from marks()
 
 
-@lru_cache(maxsize=1)
+@LatestResult
 def _load(path: str, bits: int) -> np.ndarray:
     files, inner = pa.fs.FileSystem.from_uri(path)
     marks = np.zeros((1 << (bits - _SLICE_BITS), 1 << (_SLICE_BITS - 3)), dtype=np.uint8)

@@ -11,6 +11,27 @@ from pyspark.sql.types import StructType
 
 
 _BATCH_ROWS = 1000
+_BATCH_BYTES = 4_000_000
+
+
+class LatestResult:
+    """A function that remembers its latest result only, and travels to executors without it.
+
+    Tasks get functions of this package by value, so a result lives as long as its task at most.
+    """
+
+    def __init__(self, function: Callable):
+        self.function, self.arguments, self.result = function, None, None
+
+    def __call__(self, *arguments):
+        if arguments != self.arguments:
+            self.arguments = self.result = None
+            self.result = self.function(*arguments)
+            self.arguments = arguments
+        return self.result
+
+    def __reduce__(self):
+        return LatestResult, (self.function,)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:
@@ -23,14 +44,15 @@ def free_name(df: DataFrame, wanted: str) -> str:
 
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: str | StructType) -> DataFrame:
-    """``mapInArrow`` in batches of at most ``_BATCH_ROWS`` rows, so that long texts don't fill the workers' memory.
+    """``mapInArrow`` in batches of bounded rows and bytes, so that long texts don't fill the workers' memory.
 
-    The limit is a setting of the session and stays lowered.
+    The limits are settings of the session and stay lowered.
     """
     limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
     conf = df.sparkSession.conf
     if not 0 < int(conf.get(limit)) <= _BATCH_ROWS:
         conf.set(limit, str(_BATCH_ROWS))
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
     return df.mapInArrow(function, schema)
 
 

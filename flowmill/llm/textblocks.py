@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from flowmill.llm.tables import LatestResult
+
 BLOCK_BYTES = 1_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -38,7 +39,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-@cache
+@LatestResult
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, dtype=np.uint64)
     down = np.full(size, _BASE_INVERSE, dtype=np.uint64)
