@@ -57,6 +57,17 @@ def shingle_sets(block: TextBlock, size: int = 5) -> tuple[np.ndarray, np.ndarra
     return docs[order], hashes[order]
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to tell apart the n-grams of two texts, and a quarter less to move."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpack(members: bytes) -> np.ndarray:
+    wide = np.zeros((len(members) // 6, 8), dtype=np.uint8)
+    wide[:, :6] = np.frombuffer(members, dtype=np.uint8).reshape(-1, 6)
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 def _signature(hashes: np.ndarray) -> bytes:
     """Bit ``i`` tells whether an odd number of hashes fall on it, so each bit that differs needs a differing hash."""
     counts = np.bincount((mix(hashes, 9) % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS)
@@ -84,7 +95,7 @@ def _sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
                 if len(own) and 100 * len(common) >= threshold * len(own):
                     folded = np.array([own.sum(dtype=np.uint64), len(own)], dtype=np.uint64)
                     names.append(int(mix(mix(folded[:1]) + folded[1:]).view(np.int64)[0]))
-                    sets.append(common.tobytes())
+                    sets.append(_pack(common))
                 else:
                     names.append(None)
                     sets.append(None)
@@ -103,7 +114,7 @@ def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
         for batch in batches:
             keys, bands, nodes = [], [], []
             for node, size, members in zip(*(batch[c].to_pylist() for c in ("node", "n_shingles", "members"))):
-                common = np.frombuffer(members, dtype=np.int64)
+                common = _unpack(members).view(np.int64)
                 first = common[:len(common) + threshold * size // -100 + 1]
                 band = int(np.log(size) / width)
                 keys += [first, first]
@@ -144,12 +155,17 @@ def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets reach the threshold, by exact intersection."""
+    """The pairs ``(a, b)`` whose sets reach the threshold, by exact intersection.
+
+    The pairs are written first: they are small beside the sets, and only sets that have a pair are moved.
+    """
+    pairs = cut_lineage(pairs, "pairs-to-decide")
+
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for n, m, x, y in zip(*(batch[c].to_pylist() for c in ("size_a", "size_b", "set_a", "set_b"))):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+                x, y = _unpack(x), _unpack(y)
                 both = 0
                 if (100 + threshold) * min(len(x), len(y)) >= threshold * (n + m):
                     merged = np.concatenate([x, y])
@@ -160,7 +176,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
-                           F.col("members").alias(f"set_{name}"))
+                           F.col("members").alias(f"set_{name}")).join(pairs.select(name), name, "left_semi")
 
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), decide, "a bigint, b bigint")
 
@@ -213,7 +229,7 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = [_signature(np.frombuffer(m, dtype=np.uint64)) for m in batch["members"].to_pylist()]
+            signatures = [_signature(_unpack(m)) for m in batch["members"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(signatures, pa.binary())],
                                              names=[*batch.schema.names, "signature"])
 
