@@ -127,11 +127,14 @@ def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
     return map_arrow(sets.select("node", "n_shingles", "members"), deal, "key bigint, band int, node bigint")
 
 
-def _may_link(size: np.ndarray, other: np.ndarray, bits: np.ndarray, other_bits: np.ndarray, threshold: int) -> np.ndarray:
-    """Whether sets of these sizes and signatures may reach the threshold."""
-    total = size + other
+def _may_link(total: np.ndarray, shared: np.ndarray, bits: np.ndarray, other_bits: np.ndarray, threshold: int) -> np.ndarray:
+    """Whether two sets may reach the threshold.
+
+    ``total`` is the sum of their sizes, and ``shared`` counts only the n-grams that other documents have too. The
+    signatures cover these alone, and no others can be in both sets.
+    """
     apart = np.bitwise_count(bits ^ other_bits).sum(axis=1, dtype=np.int64)
-    return (100 + threshold) * (total - apart) >= 2 * threshold * total
+    return (100 + threshold) * (shared - apart) >= 2 * threshold * total
 
 
 def _signature_bits(signatures: pa.Array) -> np.ndarray:
@@ -143,13 +146,14 @@ def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                fit = _may_link(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), _signature_bits(batch["bits_a"]),
+                size_a, size_b, shared_a, shared_b = (batch[c].to_numpy() for c in ("size_a", "size_b", "shared_a", "shared_b"))
+                fit = _may_link(size_a + size_b, shared_a + shared_b, _signature_bits(batch["bits_a"]),
                                 _signature_bits(batch["bits_b"]), threshold)
                 yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(fit))
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
-                           F.col("signature").alias(f"bits_{name}"))
+                           F.col("n_shared").alias(f"shared_{name}"), F.col("signature").alias(f"bits_{name}"))
 
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), bound, "a bigint, b bigint")
 
@@ -184,7 +188,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
     """Pairs ``(a, b)`` of a tile that are in different groups and whose signatures allow a link, with their groups.
 
-    ``rows`` has key, band, node, component, n_shingles and signature. A tile with
+    ``rows`` has key, band, node, component, n_shingles, n_shared and signature. A tile with
     more than ``side`` sets is cut into chunks, and every two chunks meet in a square.
     """
     tile = ["key", "band"]
@@ -192,7 +196,7 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
     dealt = rows.join(chunks, tile).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
     squares = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         *tile, F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-        "chunk", "node", "component", "n_shingles", "signature")
+        "chunk", "node", "component", "n_shingles", "n_shared", "signature")
     square = [*tile, "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +204,7 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
             columns = [part[c].to_numpy() for c in square]
             group = np.cumsum(np.concatenate([[False], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
             chunk, low, high = (part[c].to_numpy() for c in ("chunk", "low", "high"))
-            node, component, size = (part[c].to_numpy() for c in ("node", "component", "n_shingles"))
+            node, component, size, shared = (part[c].to_numpy() for c in ("node", "component", "n_shingles", "n_shared"))
             bits = _signature_bits(part["signature"])
             last = np.searchsorted(group, group, side="right")
             for step in range(1, int((last - np.arange(len(node))).max())):
@@ -209,7 +213,7 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
                 fit = (component[i] != component[j]) & ((low[i] == high[i]) | (chunk[i] != chunk[j]))
                 fit &= 100 * np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j])
                 i, j = i[fit], j[fit]
-                fit = _may_link(size[i], size[j], bits[i], bits[j], threshold)
+                fit = _may_link(size[i] + size[j], shared[i] + shared[j], bits[i], bits[j], threshold)
                 if fit.any():
                     i, j = i[fit], j[fit]
                     i, j = np.where(component[i] < component[j], i, j), np.where(component[i] < component[j], j, i)
@@ -229,12 +233,14 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = [_signature(_unpack(m)) for m in batch["members"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(signatures, pa.binary())],
-                                             names=[*batch.schema.names, "signature"])
+            sets = [_unpack(m) for m in batch["members"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(x) for x in sets], pa.int64()),
+                                              pa.array([_signature(x) for x in sets], pa.binary())],
+                                             names=[*batch.schema.names, "n_shared", "signature"])
 
     unique = rows.where("node is not null").select("node", "n_shingles", "members").dropDuplicates(["node"])
-    sets = cut_lineage(map_arrow(unique, sign, "node bigint, n_shingles bigint, members binary, signature binary"),
+    sets = cut_lineage(map_arrow(unique, sign, "node bigint, n_shingles bigint, members binary, n_shared bigint, "
+                                             "signature binary"),
                        "unique-sets")
     tile = ["key", "band"]
     tiles = _tiles(sets, threshold)
@@ -248,7 +254,7 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
         "component", F.coalesce("component", "node"))
     open_tiles = placed.groupBy(*tile).agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least < most").select(*tile)
-    rest = placed.join(open_tiles, tile).join(sets.select("node", "n_shingles", "signature"), "node")
+    rest = placed.join(open_tiles, tile).join(sets.select("node", "n_shingles", "n_shared", "signature"), "node")
     close = cut_lineage(_close_pairs(rest, threshold, side), "close-pairs")
     one = close.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
     links = cut_lineage(starred.unionByName(_linked(one, sets, threshold)), "links-between-groups")
