@@ -12,6 +12,7 @@ import concurrent.futures
 import time
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,13 +120,12 @@ def _drain(pending: dict, results: list, one: bool) -> list[int]:
 
 def dotted_ipv4_series(addresses: pd.Series) -> pd.Series:
     """Vectorised dotted-quad text of 32-bit addresses (null stays null)."""
-    out = []
-    for a in addresses:
-        if a is None or pd.isna(a):
-            out.append(None)
-            continue
-        u = int(a) & 0xFFFFFFFF
-        out.append(f"{u >> 24}.{(u >> 16) & 255}.{(u >> 8) & 255}.{u & 255}")
+    known = addresses.notna().to_numpy()
+    bits = addresses[known].to_numpy(dtype="int64")
+    numbers = np.array([str(n) for n in range(256)], dtype=object)
+    out = np.full(len(addresses), None, dtype=object)
+    out[known] = (numbers[bits >> 24 & 255] + "." + numbers[bits >> 16 & 255] + "."
+                  + numbers[bits >> 8 & 255] + "." + numbers[bits & 255])
     return pd.Series(out, dtype="object")
 
 

@@ -145,18 +145,22 @@ def _positive_score(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("score", vector_to_array("probability")[1])
 
 
-def credit_risk_forest(spark: SparkSession, folder: str, seed: int = 5043) -> DataFrame:
+def credit_risk_forest(spark: SparkSession, folder: str, seed: int = 5043, out: str | None = None) -> DataFrame:
     """Random forest on credit risk: held-out AUC and error metrics of the predicted class.
 
     Registers the ``credit`` view and prints the class summary first, as
-    the analysis does; :func:`credit_model_data` returns the label mapping.
+    the analysis does. The model and its label mapping are saved in ``out/model`` and ``out/labels``
+    (by default in a new folder of the shared one).
     """
     credit_class_summary(spark, folder).show()
-    data, _ = credit_model_data(spark, folder)
+    data, mapping = credit_model_data(spark, folder)
     train, test = data.randomSplit([0.7, 0.3], seed)
     train, test = train.cache(), test.cache()
     model = RandomForestClassifier(numTrees=20, impurity="gini", maxDepth=3, maxBins=32,
                                    featureSubsetStrategy="auto", seed=seed).fit(train)
+    base = out or run_dir(spark, "credit_forest")
+    model.write().save(f"{base}/model")
+    mapping.write.mode("error").parquet(f"{base}/labels")
     scored = _positive_score(model.transform(test))
     auc = exact_auc(scored, "score", F.col("label") == 1).collect()[0]["auc"]
     m = regression_metrics(scored, "prediction", "label").collect()[0]

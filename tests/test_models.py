@@ -1,7 +1,9 @@
 """Model jobs: invariants on held-out rows, since fitted values are not fixed."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from flowmill.operators.user_functions import dotted_ipv4_series
 from flowmill.plans import learning, ticks
 
 
@@ -60,3 +62,15 @@ def test_surrogate_keys_are_distinct_uuids(spark, sf001):
     rows = text_files.people_surrogate_keys(spark, sf001).collect()
     assert len({r.uid for r in rows}) == len(rows)
     assert all(len(r.uid) == 36 and r.uid[14] == "4" for r in rows)
+
+
+def test_credit_forest_saves_its_label_mapping(spark, data_root, tmp_path):
+    learning.credit_risk_forest(spark, f"{data_root}/sf0.001", out=f"{tmp_path}/forest").collect()
+    rows = spark.read.parquet(f"{tmp_path}/forest/labels").collect()
+    assert sorted(r["creditability"] for r in rows) == [0, 1] and sorted(r["label"] for r in rows) == [0, 1]
+
+
+def test_addresses_as_text():
+    found = dotted_ipv4_series(pd.Series([0x0A000102, -1, None, -2**31], dtype="Int64"))
+    assert found.tolist() == ["10.0.1.2", "255.255.255.255", None, "128.0.0.0"]
+    assert dotted_ipv4_series(pd.Series([], dtype="int32")).tolist() == []
