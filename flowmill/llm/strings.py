@@ -75,7 +75,7 @@ def find_stretches(block: TextBlock, length: int) -> Stretches:
     most = _slide(np.concatenate([np.zeros(window - 1, dtype=np.uint64), least, np.zeros(window - 1, dtype=np.uint64)]),
                   window, np.maximum)
     chosen = np.flatnonzero(most == pieces)
-    twice = (pieces[chosen[1:]] == pieces[chosen[:-1]]) & (np.diff(chosen) < window)
+    twice = (pieces[chosen[1:]] == pieces[chosen[:-1]]) & (np.diff(chosen) <= window)
     folded = np.isin(least[first], pieces[chosen[1:][twice]])
     content = substring_hashes(sums, first, last + length)
     return Stretches(docs[first], first - block.offsets[docs[first]], last - block.offsets[docs[first]],

@@ -143,3 +143,11 @@ def test_strings(spark):
         docs = spark.createDataFrame(part, "doc_id bigint, text string")
         found = [(_id(r["doc_id"]), hashlib.sha256(r["kept"]).hexdigest(), *r[2:]) for r in remove_repeated_strings(docs, 40, 3).collect()]
         assert sorted(found) == _plain_strings(part, 40)
+
+
+@pytest.mark.parametrize("period", [20, 21, 22])
+def test_lines_repeated_in_one_text(spark, period):
+    line = "".join(random.Random(period).choices("abcdefgh", k=period - 1)) + "\n"
+    rows = [(1, "first " + line * 4 + "last")]
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string"), 40).collect()
+    assert [(r["doc_id"], hashlib.sha256(r["kept"]).hexdigest(), *r[2:]) for r in found] == _plain_strings(rows, 40)
