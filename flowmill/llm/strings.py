@@ -9,7 +9,7 @@ The index is a family of levels. Documents come in batches; each batch gives a
 sorted level, and levels of equal rank are merged, so that an entry is rewritten
 a logarithmic number of times. Stretches that occur twice are repeated as a
 whole. Where different stretches share a piece, a repeat begins or ends, and
-the sorted strings inside them are compared one by one.
+the strings inside them are counted one by one.
 
 Strings are told apart by 64-bit hashes.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.llm.countmin import choose_bits, mark_keys, mark_repeated, maybe_repeated
-from flowmill.llm.tables import map_arrow, record_batch, whole_runs
+from flowmill.llm.tables import map_arrow, record_batch
 from flowmill.llm.textblocks import TextBlock, covered, substring_hashes, text_blocks
 from flowmill.session import cut_lineage, read_table
 
@@ -98,6 +98,51 @@ def _index(rows: DataFrame, batches: int) -> DataFrame:
     return levels[0][1] if len(levels) == 1 else merge(reduce(DataFrame.unionByName, [x for _, x in levels]), "suffix-levels")
 
 
+def _strings(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and hash of every string of ``length`` bytes; no text is shorter."""
+    sizes = np.diff(block.offsets) - length + 1
+    text = np.repeat(np.arange(len(block)), sizes)
+    starts = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    at = block.offsets[text] + starts
+    return text, starts, substring_hashes(block.prefix_hashes(), at, at + length)
+
+
+def _shared_strings(stretches: DataFrame, length: int) -> DataFrame:
+    """``(content, begin, end)``: first and last start of repeated strings in each ``length`` starts of a stretch.
+
+    Strings are counted by hash, so that no task needs all stretches with one
+    piece. Only the lone strings that the sketch lets through return to their
+    stretches; each has one row, however many stretches share the others.
+    """
+    bits = choose_bits(stretches, "bytes")
+    marks = mark_repeated(stretches, lambda block: _strings(block, length)[2], bits, "bytes")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in text_blocks(batches, "bytes"):
+            text, starts, hashes = _strings(block, length)
+            own = np.flatnonzero(maybe_repeated(marks, bits, hashes))
+            string, place, n = np.unique(hashes[own], return_index=True, return_counts=True)
+            yield record_batch(string=string.view(np.int64), n=n, content=rows["content"].take(pa.array(text[own[place]])),
+                               begin=starts[own[place]])
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in text_blocks(batches, "bytes"):
+            text, starts, hashes = _strings(block, length)
+            own = maybe_repeated(marks, bits, hashes)
+            text, starts = text[own], starts[own]
+            part = starts // length
+            cuts = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(part, prepend=-1) != 0))
+            begins = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(text)), pa.int32()), pa.array(starts, pa.int64()))
+            yield record_batch(content=rows["content"].take(pa.array(text[cuts])), part=part[cuts], begins=begins)
+
+    lone = (map_arrow(stretches, count, "string bigint, n bigint, content bigint, begin bigint").groupBy("string")
+            .agg(F.sum("n").alias("n"), F.max("content").alias("content"), F.max("begin").alias("begin")).where("n = 1")
+            .groupBy("content", F.floor(F.col("begin") / length).alias("part")).agg(F.collect_list("begin").alias("lone")))
+    found = map_arrow(stretches, candidates, "content bigint, part bigint, begins array<bigint>").join(lone, ["content", "part"], "left")
+    left = F.when(F.col("lone").isNull(), F.col("begins")).otherwise(F.array_except("begins", "lone"))
+    return found.select("content", F.array_min(left).alias("begin"), F.array_max(left).alias("end")).where("begin is not null").distinct()
+
+
 def repeated_strings(docs: DataFrame, length: int = 200, batches: int = 2) -> DataFrame:
     """``(doc_id, text_key, starts, ends)``: byte ranges of each text made of strings that also start elsewhere.
 
@@ -137,24 +182,10 @@ def repeated_strings(docs: DataFrame, length: int = 200, batches: int = 2) -> Da
             yield record_batch(key=found.key[own].view(np.int64), content=found.content[own].view(np.int64),
                                bytes=pa.array([raw[a:b] for a, b in zip(begins, ends)], pa.binary()))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in whole_runs(batches, ["key"]):
-            content, place = np.unique(part["content"].to_numpy(), return_index=True)
-            texts = part["bytes"].take(pa.array(place)).to_pylist()
-            offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-            block = TextBlock(np.frombuffer(b"".join(texts), dtype=np.uint8), offsets)
-            sizes = np.diff(offsets) - length + 1
-            text = np.repeat(np.arange(len(texts)), sizes)
-            starts = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            at = offsets[text] + starts
-            _, same, n = np.unique(substring_hashes(block.prefix_hashes(), at, at + length), return_inverse=True, return_counts=True)
-            hit = n[same] > 1
-            begins = hit & np.concatenate([[True], ~hit[:-1] | (text[1:] != text[:-1])])
-            ends = hit & np.concatenate([~hit[1:] | (text[1:] != text[:-1]), [True]])
-            yield record_batch(content=content[text[begins]], begin=starts[begins], end=starts[ends])
-
-    shared = map_arrow(map_arrow(docs.select("text"), contents, "key bigint, content bigint, bytes binary")
-                       .repartition("key").sortWithinPartitions("key"), compare, "content bigint, begin bigint, end bigint")
+    # Neighbours by piece give fewer rows to count; a piece with very many stretches is still split over tasks.
+    opened = cut_lineage(map_arrow(docs.select("text"), contents, "key bigint, content bigint, bytes binary")
+                         .hint("rebalance", F.col("key")).sortWithinPartitions("key", "content").drop("key"), "open-stretches")
+    shared = _shared_strings(opened, length)
     whole = index.where("n > 1").groupBy("content").agg(F.lit(0).cast("bigint").alias("begin"), F.lit(None).cast("bigint").alias("end"))
     ranges = stretches.select("doc_id", "text_key", "content", "first", "last").join(shared.unionByName(whole), "content").select(
         "doc_id", "text_key", (F.col("first") + F.col("begin")).alias("start"),

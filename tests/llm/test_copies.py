@@ -151,3 +151,13 @@ def test_lines_repeated_in_one_text(spark, period):
     rows = [(1, "first " + line * 4 + "last")]
     found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string"), 40).collect()
     assert [(r["doc_id"], hashlib.sha256(r["kept"]).hexdigest(), *r[2:]) for r in found] == _plain_strings(rows, 40)
+
+
+def test_surroundings_of_a_shared_string_are_not_gathered(spark):
+    rng = random.Random(8)
+    shared = "".join(rng.choices("abcdefgh", k=90))
+    rows = [(i, "".join(rng.choices("abcdefgh", k=60)) + shared + "".join(rng.choices("abcdefgh", k=60))) for i in range(400)]
+    found = remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string"), 40)
+    assert sorted((r["doc_id"], hashlib.sha256(r["kept"]).hexdigest(), *r[2:]) for r in found.collect()) == _plain_strings(rows, 40)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "RepartitionByExpression [key#" in line]
