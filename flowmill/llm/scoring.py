@@ -101,12 +101,12 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("text"), count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def _classes(docs: DataFrame, keys: np.ndarray, counts: np.ndarray, n_classes: int, texts: int) -> np.ndarray:
-    """Group the vocabulary by the frequent tokens shortly before each token, in about ``texts`` texts chosen by hash."""
+def _classes(docs: DataFrame, keys: np.ndarray, counts: np.ndarray, n_classes: int) -> np.ndarray:
+    """Group the vocabulary by the frequent tokens shortly before each token, over all texts."""
     common = keys[np.sort(np.argsort(-counts, kind="stable")[:64])]
-    share = max(1, docs.count() // texts)
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(keys) * len(common), dtype=np.int64)
         for _, block in text_blocks(batches):
             tokens, docs_of = tokens_of(block)
             place = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
@@ -118,10 +118,13 @@ def _classes(docs: DataFrame, keys: np.ndarray, counts: np.ndarray, n_classes: i
                 both = known & (common[at] == earlier)
                 pairs.append(place[both] * len(common) + at[both])
             pair, n = np.unique(np.concatenate(pairs), return_counts=True)
-            yield record_batch(pair=pair, n=n)
+            totals[pair] += n
+        pairs = np.flatnonzero(totals)
+        for start in range(0, len(pairs), 100_000):
+            part = pairs[start:start + 100_000]
+            yield record_batch(pair=part, n=totals[part])
 
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0)
-    found = map_arrow(chosen, follow, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = map_arrow(docs.select("text"), follow, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     profile = np.bincount(found["pair"], weights=found["n"], minlength=len(keys) * len(common)).reshape(len(keys), -1)
     profile = np.sqrt(profile + 0.02)
     profile /= np.linalg.norm(profile, axis=1, keepdims=True)
@@ -179,7 +182,7 @@ def _train_round(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, r
 
 
 def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 60_000, n_classes: int = 16,
-                rounds: int = 2, rate: float = 0.3, class_texts: int = 10_000) -> DataFrame:
+                rounds: int = 2, rate: float = 0.3) -> DataFrame:
     """Scores for every row of ``docs`` by a model of the texts of ``training``.
 
     ``n_tokens``; ``n_known``, the tokens that training has; ``train_tokens``;
@@ -194,7 +197,7 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 60_
     keys, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
-    classes = _classes(training, keys, n, n_classes, class_texts) if len(keys) else np.empty(0, dtype=np.int64)
+    classes = _classes(training, keys, n, n_classes) if len(keys) else np.empty(0, dtype=np.int64)
     vocabulary = Vocabulary(keys, n, classes, n_classes + 1, total, distinct)
     weights = np.zeros(((1 << _BUCKET_BITS) + 1, n_classes + 1), dtype=np.float32)
     for turn in range(rounds):

@@ -5,8 +5,10 @@ import os
 import zlib
 from collections import Counter
 
+import numpy as np
+
 from flowmill.llm.languages import fit_languages, identify_languages, language_report
-from flowmill.llm.scoring import score_report, score_texts
+from flowmill.llm.scoring import _classes, count_tokens, score_report, score_texts
 from flowmill.session import read_table
 from tests.llm.small import ODD_TEXTS, lower_ascii
 
@@ -44,6 +46,16 @@ def test_rare_tokens_are_joined(spark):
         assert abs(r["base_score"] - expected[r["doc_id"]][3]) < 1e-6
 
 
+def test_words_of_single_texts_get_the_class_of_their_context(spark):
+    docs = spark.range(20_000).selectExpr("concat(repeat(if(id % 2 = 0, 'a ', 'b '), 3), 'w', id) AS text")
+    counts = count_tokens(docs).toPandas()
+    keys = counts["token"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    classes = _classes(docs, keys[order], counts["n"].to_numpy()[order], 2)
+    once = classes[counts["n"].to_numpy()[order] == 1]
+    assert np.bincount(once).tolist() == [10_000, 10_000]
+
+
 def test_scores_of_odd_and_no_training_texts(spark):
     docs = spark.createDataFrame(ODD_TEXTS, "doc_id bigint, text string")
     found = score_texts(docs, docs).collect()
