@@ -3,7 +3,7 @@
 Every string of ``length`` bytes has in it one 100-byte piece with the smallest
 hash, the same wherever the string occurs. Neighbouring strings mostly share that piece,
 so a text falls into stretches with one piece each, about one for 50 bytes. Only stretches are
-indexed, as suffixes sampled from the text and sorted by piece and content.
+indexed, by the hashes of their piece and content.
 
 The index is a family of levels. Documents come in batches; each batch gives a
 sorted level, and levels of equal rank are merged, so that an entry is rewritten
