@@ -24,9 +24,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowmill.functions.numbers import WHITE_SPACE
+
 WORD_SEPARATORS = "[^a-z0-9_]+"
 POST_SEPARATORS = "[ \\t\\n\\r\\f]+"
-JAVA_WHITESPACE = "[ \\t\\n\\u000B\\f\\r]"
 
 MODES = ("word", "space", "upper_space", "whitespace", "post")
 
@@ -35,15 +36,15 @@ def _drop_empty(tokens: Column) -> Column:
     return F.filter(tokens, lambda t: t != F.lit(""))
 
 
-def java_split(text: Column, separator: str) -> Column:
-    """``text`` split on a one-character pattern with Java's trailing rule.
+def java_split(text: Column, separators: str) -> Column:
+    """``text`` split at every single one of the characters ``separators`` with Java's trailing rule.
 
     Trailing empty strings are removed; the empty string gives ``[""]``.
     """
-    trimmed = F.regexp_replace(text, f"(?:{separator})+$", "")
+    trimmed = F.rtrim(text, F.lit(separators))
     return (F.when(text == F.lit(""), F.array(F.lit("")))
             .when(trimmed == F.lit(""), F.array().cast("array<string>"))
-            .otherwise(F.split(trimmed, separator, -1)))
+            .otherwise(F.split(trimmed, f"[{separators}]", -1)))
 
 
 def tokens(text: Column | str, mode: str = "word") -> Column:
@@ -58,5 +59,5 @@ def tokens(text: Column | str, mode: str = "word") -> Column:
     if mode == "upper_space":
         return java_split(F.upper(col), " ")
     if mode == "whitespace":
-        return java_split(col, JAVA_WHITESPACE)
+        return java_split(col, WHITE_SPACE)
     raise ValueError(f"unknown tokenizer mode {mode!r}; expected one of {MODES}")

@@ -7,6 +7,8 @@ wherever a job counts posts or tokens.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +139,16 @@ WHERE rank <= 10
 """)
 
 
+def rank_terms(counts: DataFrame, keys: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` most frequent tokens of every window (``keys``) and its number of different ones.
+
+    ``counts`` has one row per window and token with its count ``n``.
+    """
+    distinct = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_tokens"))
+    ranked = top_k(counts, [F.col("n").desc(), F.col("token").asc()], k, partition_by=keys)
+    return ranked.join(distinct, list(keys)).select(*keys, F.col("rank").cast("int"), "token", "n", "distinct_tokens")
+
+
 def trending_terms(posts: DataFrame, size_ms: int = 120_000, slide_ms: int = 60_000, k: int = 10,
                    mode: str = "upper_space") -> DataFrame:
     """Top ``k`` tokens and the distinct-token count per sliding window of ``recv_ms``."""
@@ -144,10 +156,7 @@ def trending_terms(posts: DataFrame, size_ms: int = 120_000, slide_ms: int = 60_
     per_window = (toks.select(F.explode(sliding_starts("recv_ms", size_ms, slide_ms)).alias("window_start_ms"),
                               "token")
                   .groupBy("window_start_ms", "token").agg(F.count(F.lit(1)).alias("n")))
-    distinct = per_window.groupBy("window_start_ms").agg(F.count(F.lit(1)).alias("distinct_tokens"))
-    ranked = top_k(per_window, [F.col("n").desc(), F.col("token").asc()], k, partition_by=["window_start_ms"])
-    return (ranked.join(distinct, "window_start_ms")
-            .select("window_start_ms", F.col("rank").cast("int"), "token", "n", "distinct_tokens"))
+    return rank_terms(per_window, ["window_start_ms"], k)
 
 
 def trending_pt_terms(spark: SparkSession, folder: str, lang: str = "pt") -> DataFrame:

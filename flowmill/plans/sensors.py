@@ -30,7 +30,7 @@ WHERE len(f) = 2
 """
 
 
-def _with_readings(select: str) -> str:
+def with_readings(select: str) -> str:
     return f"WITH readings AS ({VALID_READINGS_SQL})\n{select}"
 
 
@@ -43,7 +43,7 @@ def valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_readings(spark, folder).where(F.col(VALID)).select("recv_ms", "sensor_id", "car_count")
 
 
-SENSOR_COUNTS_INGEST_SQL = _with_readings("SELECT recv_ms, sensor_id, car_count FROM readings")
+SENSOR_COUNTS_INGEST_SQL = with_readings("SELECT recv_ms, sensor_id, car_count FROM readings")
 
 
 def sensor_counts_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def sensor_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_readings(spark, folder).where(~F.col(VALID)).select("recv_ms", "line")
 
 
-SENSOR_CAR_COUNTS_SQL = _with_readings("""
+SENSOR_CAR_COUNTS_SQL = with_readings("""
 SELECT sensor_id, recv_ms - (recv_ms % 5000) AS window_start_ms, CAST(sum(car_count) AS BIGINT) AS cars,
        count(*) AS readings
 FROM readings GROUP BY 1, 2
@@ -78,7 +78,7 @@ def sensor_car_counts(spark: SparkSession, folder: str, size_ms: int = 5_000) ->
                              F.count(F.lit(1)).alias("readings")])
 
 
-SENSOR_CARS_EXPANDED_SQL = _with_readings("""
+SENSOR_CARS_EXPANDED_SQL = with_readings("""
 SELECT recv_ms, sensor_id, CAST(unnest(range(1, car_count + 1)) AS INTEGER) AS car_no
 FROM readings WHERE car_count >= 1
 """)
@@ -90,7 +90,7 @@ def sensor_cars_expanded(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("recv_ms", "sensor_id", F.col("car_no").cast("int"))
 
 
-SENSOR_READING_GAPS_SQL = _with_readings("""
+SENSOR_READING_GAPS_SQL = with_readings("""
 SELECT sensor_id, prev_ms, prev_count, recv_ms, car_count FROM (
   SELECT sensor_id, recv_ms, car_count,
          lag(recv_ms) OVER w AS prev_ms, lag(car_count) OVER w AS prev_count,
@@ -109,7 +109,7 @@ def sensor_reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("prev_car_count").alias("prev_count"), "recv_ms", "car_count"))
 
 
-SENSOR_RUNNING_TOTAL_SQL = _with_readings("""
+SENSOR_RUNNING_TOTAL_SQL = with_readings("""
 SELECT recv_ms, sensor_id, car_count,
        CAST(sum(car_count) OVER (PARTITION BY sensor_id ORDER BY recv_ms, car_count
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total
@@ -124,7 +124,7 @@ def sensor_running_total(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("recv_ms", "sensor_id", "car_count", "running_total")
 
 
-SENSOR_SESSIONS_SQL = _with_readings("""
+SENSOR_SESSIONS_SQL = with_readings("""
 SELECT sensor_id, min(recv_ms) AS first_ms, max(recv_ms) AS last_ms, CAST(sum(car_count) AS BIGINT) AS cars,
        count(*) AS readings
 FROM (SELECT *, sum(new_session) OVER (PARTITION BY sensor_id ORDER BY recv_ms
@@ -147,7 +147,7 @@ def sensor_sessions(spark: SparkSession, folder: str, gap_ms: int = 3) -> DataFr
     return out.select("sensor_id", "first_ms", "last_ms", "cars", "readings")
 
 
-SENSORS_BY_PARITY_SQL = _with_readings("""
+SENSORS_BY_PARITY_SQL = with_readings("""
 SELECT CAST(sensor_id % 2 AS INTEGER) AS parity, list(DISTINCT sensor_id ORDER BY sensor_id) AS sensor_ids
 FROM readings GROUP BY 1
 """)
@@ -159,7 +159,7 @@ def sensors_by_parity(spark: SparkSession, folder: str) -> DataFrame:
     return sorted_value_lists(keyed, ["parity"], "sensor_id", "sensor_ids", distinct=True)
 
 
-WINDOW_MEAN_MODEL_SQL = _with_readings("""
+WINDOW_MEAN_MODEL_SQL = with_readings("""
 SELECT recv_ms - (recv_ms % 5000) AS window_start_ms, recv_ms - (recv_ms % 5000) + 5000 AS window_end_ms,
        count(*) AS readings, avg(car_count) AS mean_count
 FROM readings GROUP BY 1, 2
@@ -180,7 +180,7 @@ def window_mean_model(spark: SparkSession, folder: str) -> DataFrame:
     return window_models(valid_readings(spark, folder))
 
 
-SCORE_LATEST_MODEL_SQL = _with_readings("""
+SCORE_LATEST_MODEL_SQL = with_readings("""
 SELECT r.recv_ms, r.sensor_id, r.car_count, m.window_end_ms AS model_end_ms, m.mean_count AS prediction
 FROM readings r ASOF LEFT JOIN (
   SELECT recv_ms - (recv_ms % 5000) + 5000 AS window_end_ms, avg(car_count) AS mean_count FROM readings GROUP BY 1

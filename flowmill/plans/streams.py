@@ -8,8 +8,6 @@ same checkpoint resumes where the last run stopped.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +15,11 @@ from flowmill.functions.text import tokens
 from flowmill.operators.ingest import VALID, decode_frames, parse_ticks, tuple_text
 from flowmill.plans.frames import report_columns
 from flowmill.session import run_dir
-from flowmill.streaming.core import read_latest, run_available, running_counts_stream, table_stream, write_updates
+from flowmill.streaming.core import (read_batches, read_latest, run_available, running_counts_stream, table_stream,
+                                     write_attempt, write_updates)
 from flowmill.streaming.stateful import transition_alerts_stream, window_join_stream
 
+ALERT_SCHEMA = "frame_offset bigint, address int, state string, event_type string, report string"
 WINDOW_SCHEMA = "code bigint, window_start_ms bigint, window_end_ms bigint, volume bigint, ticks bigint"
 
 
@@ -111,23 +111,14 @@ def state_machine_alerts(spark: SparkSession, folder: str, out: str | None = Non
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        attempt = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
-        batch.select("report").write.mode("error").text(f"{base}/reports/{attempt}")
-        batch.write.mode("error").parquet(f"{base}/alerts/{attempt}")
+        write_attempt(batch.select("report"), f"{base}/reports", batch_id, "text")
+        write_attempt(batch, f"{base}/alerts", batch_id)
         batch.unpersist()
 
     query = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     run_available(query)
-    return read_once_per_batch(spark, f"{base}/alerts").select(
-        "frame_offset", "address", "state", "event_type", "report")
-
-
-def read_once_per_batch(spark: SparkSession, out: str) -> DataFrame:
-    """Rows of an append-mode ``foreachBatch`` output, one attempt per batch kept."""
-    rows = spark.read.parquet(out)
-    first = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(first, ["batch", "attempt"]).drop("batch", "attempt")
+    return read_batches(spark, f"{base}/alerts", ALERT_SCHEMA)
 
 
 def grades_salaries_join(spark: SparkSession, folder: str, size_ms: int = 2_000, delay: str = "1 hour") -> DataFrame:

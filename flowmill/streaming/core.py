@@ -115,6 +115,30 @@ def read_latest(spark: SparkSession, out: str, keys: Sequence[str], fmt: str = "
     return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch", "attempt")
 
 
+def finished_batches(spark: SparkSession, out: str) -> dict[int, str]:
+    """The folder of one finished attempt for every batch number under ``out/batch=<id>/attempt=<uuid>``.
+
+    An attempt that a crash cut short has no success mark and is passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{out}/batch=*/attempt=*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted((str(f.getPath().getParent()) for f in fs.globStatus(pattern) or []), reverse=True)
+    return {int(path.split("/batch=")[1].split("/")[0]): path for path in found}
+
+
+def read_batches(spark: SparkSession, out: str, schema: str, below: int | None = None) -> DataFrame:
+    """The Parquet rows of every finished batch under ``out`` once, or of the batches before number ``below``."""
+    paths = [path for number, path in finished_batches(spark, out).items() if below is None or number < below]
+    reader = spark.read.schema(schema)
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_attempt(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Write one attempt at a batch, for :func:`read_batches`."""
+    df.write.mode("error").format(fmt).save(f"{out}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+
+
 def read_last_batch(spark: SparkSession, out: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
     """The rows of the newest batch (one attempt) written by :func:`write_updates` in complete mode."""
     reader = spark.read.format(fmt)

@@ -86,6 +86,34 @@ def count_window_stream(stream: DataFrame, key: str, order: Sequence[str], value
         GroupStateTimeout.NoTimeout)
 
 
+def last_values_stream(stream: DataFrame, key: str, order: Sequence[str], value: str, size: int = 10,
+                       every: int = 5) -> DataFrame:
+    """On every ``every``-th row of a key, the sum of ``value`` over its last ``size`` rows.
+
+    The state of a key is its number of rows and its last ``size - 1`` values. Output: ``key``, the row's number
+    ``row_no``, its first ``order`` column, ``rows`` (the rows summed) and ``<value>_sum``.
+    """
+    fields = dict(stream.dtypes)
+    time = order[0]
+    schema = f"`{key}` {fields[key]}, row_no bigint, `{time}` {fields[time]}, rows bigint, `{value}_sum` bigint"
+
+    def fold(k, batches, state):
+        seen, kept = state.get if state.exists else (0, [])
+        pdf = _sorted_batch(batches, order)
+        values = np.concatenate([np.asarray(kept, dtype=np.int64), pdf[value].to_numpy(dtype=np.int64)])
+        total = np.concatenate([[0], np.cumsum(values)])
+        number = seen + 1 + np.arange(len(pdf))
+        due = np.flatnonzero(number % every == 0)
+        last = due + len(kept) + 1
+        rows = np.minimum(number[due], size)
+        state.update((int(seen + len(pdf)), values[max(0, len(values) - size + 1):].tolist()))
+        yield pd.DataFrame({key: np.repeat(k[0], len(due)), "row_no": number[due], time: pdf[time].to_numpy()[due],
+                            "rows": rows, f"{value}_sum": total[last] - total[last - rows]})
+
+    return stream.select(*dict.fromkeys([key, *order, value])).groupBy(key).applyInPandasWithState(
+        fold, schema, "seen bigint, kept array<bigint>", "append", GroupStateTimeout.NoTimeout)
+
+
 def transition_alerts_stream(stream: DataFrame, key: str, order: str, event: str,
                              transitions: Mapping[tuple[str, str], str] = PROTOCOL_TRANSITIONS,
                              states: Sequence[str] = PROTOCOL_STATES, event_names: Sequence[str] = PROTOCOL_EVENTS,
