@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowmill.functions.binary import le_int32, le_int32_hex
 from flowmill.functions.numbers import NUMBER_TEXT, strict_decimal, strict_int, strict_number, strip_space
+from flowmill.session import cut_lineage
 
 VALID = "is_valid"
 
@@ -47,6 +48,16 @@ def write_with_quarantine(parsed: DataFrame, path: str, columns: list[str],
             back.where("status = 'quarantine'").select(*quarantine_columns))
 
 
+def load_all_or_nothing(parsed: DataFrame, columns: list[str], line: str = "line") -> DataFrame:
+    """``columns`` of every row, or an error that names a bad line and nothing at all if any row is invalid.
+
+    The rows are written before they are returned, so no later step sees a part of them.
+    """
+    good = F.when(F.col(VALID), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("bad line: "), F.coalesce(F.col(line), F.lit("null")))).cast("boolean"))
+    return cut_lineage(parsed.where(good).select(*columns), "strict-load")
+
+
 # ---------------------------------------------------------------- tick lines
 
 _INT = "[+-]?[0-9]+"
@@ -64,7 +75,7 @@ def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
     (``HmmssSSS`` gets a leading zero). The day and time must name a real
     instant, read as UTC; ``event_ms`` is computed from the digits rather than
     parsed through a zone-dependent formatter.
-    Adds ``wind_code, code, time_text, event_ms, price, volume, side,
+    Adds ``wind_code, code, time_text, event_ms, sequence, price, volume, side,
     function_code`` and ``is_valid`` to the input columns; the typed
     fields are meaningful only where ``is_valid`` holds.
 
@@ -96,7 +107,7 @@ def parse_ticks(lines: DataFrame, line: str = "line") -> DataFrame:
                     + ss * 1_000 + ms)
         return F.struct(
             field(0).alias("wind_code"), field(1).try_cast("bigint").alias("code"),
-            event_ms.cast("bigint").alias("event_ms"), F.concat(field(2), time9).alias("time_text"),
+            event_ms.cast("bigint").alias("event_ms"), field(4).try_cast("bigint").alias("sequence"), F.concat(field(2), time9).alias("time_text"),
             field(6).try_cast("bigint").alias("price"), field(7).try_cast("bigint").alias("volume"),
             field(9).try_cast("int").alias("side"), field(10).alias("function_code"), ok.alias(VALID))
 
@@ -247,6 +258,26 @@ def parse_tuple_text(lines: DataFrame, names: list[str], types: list[str], line:
     return lines.select("*", *typed, ok.alias(VALID))
 
 
+CAR_COLUMNS = ["car_id", "speed", "distance", "ts_ms"]
+
+
+def parse_car_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Parse ``(car_id,speed,distance,ts_ms)`` lines without any white space; the numbers must fit their types."""
+    text = F.col(line)
+    inner = F.when(text.startswith("(") & text.endswith(")") & (F.length(text) > 1), text.substr(F.lit(2), F.length(text) - 2))
+
+    def typed(f: Column) -> Column:
+        distance = F.when(F.get(f, 2).rlike(NUMBER_TEXT), F.get(f, 2).try_cast("double"))
+        values = [strict_int(F.get(f, 0)), strict_int(F.get(f, 1)),
+                  F.when(F.abs(distance) < float("inf"), distance), strict_int(F.get(f, 3), "bigint")]
+        known = F.size(f) == 4
+        for v in values:
+            known = known & v.isNotNull()
+        return F.struct(*[v.alias(c) for v, c in zip(values, CAR_COLUMNS)], F.coalesce(known, F.lit(False)).alias(VALID))
+
+    return lines.select("*", F.inline(F.transform(F.array(F.split(F.coalesce(inner, F.lit("")), ",", -1)), typed)))
+
+
 # ---------------------------------------------------------------- vector lines
 
 def _numbers(text: Column, sep: str = " ") -> tuple[Column, Column]:

@@ -60,11 +60,11 @@ def transition_tables(transitions: Mapping[tuple[str, str], str], states: Sequen
 
 
 def _numbered_events(events: DataFrame, key: str, order: str, event: str, event_names: Sequence[str],
-                     block_size: int) -> DataFrame:
-    """Known events as ``key, __o, __e`` (event number) and ``__blk``."""
+                     block_size: int, carry: Sequence[str] = ()) -> DataFrame:
+    """Known events as ``key, __o, __e`` (event number), ``__blk`` and the columns ``carry``."""
     number = F.array_position(F.array(*[F.lit(e) for e in event_names]), F.col(event)) - 1
     return events.select(F.col(key), F.col(order).cast("bigint").alias("__o"), number.cast("int").alias("__e"),
-                         F.floor(F.col(order) / block_size).cast("bigint").alias("__blk")).where(F.col("__e") >= 0)
+                         F.floor(F.col(order) / block_size).cast("bigint").alias("__blk"), *carry).where(F.col("__e") >= 0)
 
 
 def _event_lists(numbered: DataFrame, key: str) -> DataFrame:
@@ -170,11 +170,15 @@ def scan_states(nxt: np.ndarray, events: np.ndarray, first: np.ndarray, start: n
 def walk_transitions(events: DataFrame, key: str, order: str, event: str,
                      transitions: Mapping[tuple[str, str], str] = PROTOCOL_TRANSITIONS,
                      states: Sequence[str] = PROTOCOL_STATES, event_names: Sequence[str] = PROTOCOL_EVENTS,
-                     initial: str = "Initial", terminal: str = "Terminal", block_size: int = 1 << 18) -> DataFrame:
-    """Every known event with the ``state`` before it and whether it is ``legal``: ``key, order, event, state, legal``."""
+                     initial: str = "Initial", terminal: str = "Terminal", block_size: int = 1 << 18,
+                     carry: Sequence[str] = ()) -> DataFrame:
+    """Every known event with the ``state`` before it and whether it is ``legal``: ``key, order, event, state, legal``.
+
+    The columns ``carry`` of ``events`` follow.
+    """
     nxt, legal = transition_tables(transitions, states, event_names, initial, terminal)
-    n_events, key_type = len(event_names), dict(events.dtypes)[key]
-    numbered = _numbered_events(events, key, order, event, event_names, block_size)
+    n_events = len(event_names)
+    numbered = _numbered_events(events, key, order, event, event_names, block_size, carry)
     entries = _entry_states(_event_lists(numbered, key), key, nxt, states, n_events, states.index(initial), None)
     rows = (numbered.join(_block_starts(entries, key), [key, "__blk"]).repartition(key, "__blk")
             .sortWithinPartitions(key, "__blk", "__o"))
@@ -192,6 +196,8 @@ def walk_transitions(events: DataFrame, key: str, order: str, event: str,
             last, state = tuple(groups.iloc[-1]), table[before[-1], number[-1]]
             yield pd.DataFrame({key: pdf[key], order: pdf["__o"], event: np.array(event_names)[number],
                                 "state": np.array(states)[before],
-                                "legal": np.array(legal)[before * n_events + number]})
+                                "legal": np.array(legal)[before * n_events + number], **{c: pdf[c] for c in carry}})
 
-    return rows.mapInPandas(walk, f"`{key}` {key_type}, `{order}` bigint, `{event}` string, state string, legal boolean")
+    types = dict(events.dtypes)
+    return rows.mapInPandas(walk, f"`{key}` {types[key]}, `{order}` bigint, `{event}` string, state string, legal boolean"
+                            + "".join(f", `{c}` {types[c]}" for c in carry))

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowmill.operators.aggregate import ordered_value_list
+from flowmill.operators.ingest import CAR_COLUMNS, load_all_or_nothing, parse_car_lines
 from flowmill.operators.keyed import count_windows, delta_trigger
 from flowmill.operators.ordered import add_positions
+from flowmill.operators.windows import tumbling_start
 from flowmill.session import read_table
 
 READING_ORDER = ["ts_ms", "speed", "distance"]
@@ -103,3 +105,31 @@ def car_top_speed(spark: SparkSession, folder: str, threshold: float = 50.0, evi
     out = delta_trigger(readings(spark, folder), "car_id", "ts_ms", "speed", "distance",
                         tiebreak=["speed", "distance"], threshold=threshold, evict_ms=evict_ms)
     return out.select("car_id", "fire_ts_ms", "speed", "distance", "ts_ms")
+
+
+def load_car_lines(lines: DataFrame) -> DataFrame:
+    """Readings from text lines ``(car_id,speed,distance,ts_ms)``; one bad line fails the load and nothing is returned."""
+    return load_all_or_nothing(parse_car_lines(lines), CAR_COLUMNS)
+
+
+CAR_SPEED_LINES_SQL = """
+SELECT ts_ms - ts_ms % 5000 AS window_start_ms, ts_ms - ts_ms % 5000 + 5000 AS window_end_ms, count(*) AS readings,
+       CASE WHEN min(ts_ms) < max(ts_ms) THEN regr_slope(speed, ts_ms % 5000 / 1000.0) END AS slope,
+       CASE WHEN min(ts_ms) < max(ts_ms) THEN regr_intercept(speed, ts_ms % 5000 / 1000.0) END AS intercept
+FROM car_readings GROUP BY ALL
+"""
+
+
+def car_speed_lines(spark: SparkSession, folder: str, size_ms: int = 5_000) -> DataFrame:
+    """The least-squares line of speed over the seconds since the window's start, for each window of all cars.
+
+    Each task sums up its own readings of a window, so the cars need not meet in one task.
+    """
+    rows = readings(spark, folder).withColumn("window_start_ms", tumbling_start("ts_ms", size_ms))
+    seconds = (F.col("ts_ms") - F.col("window_start_ms")) / 1000
+    spread = F.min("ts_ms") < F.max("ts_ms")
+    return (rows.groupBy("window_start_ms")
+            .agg(F.count(F.lit(1)).alias("readings"), F.when(spread, F.regr_slope("speed", seconds)).alias("slope"),
+                 F.when(spread, F.regr_intercept("speed", seconds)).alias("intercept"))
+            .select("window_start_ms", (F.col("window_start_ms") + size_ms).alias("window_end_ms"), "readings", "slope",
+                    "intercept"))

@@ -80,40 +80,40 @@ def grades_salaries_cogroup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 GRADES_SALARIES_ZIP_SQL = """
-WITH g AS (SELECT row_number() OVER (ORDER BY ts_ms, name, grade NULLS FIRST) AS position,
-                  name AS grade_name, grade, ts_ms AS grade_ts_ms FROM grades),
-     s AS (SELECT row_number() OVER (ORDER BY ts_ms, name, salary NULLS FIRST) AS position,
-                  name AS salary_name, salary, ts_ms AS salary_ts_ms FROM salaries)
-SELECT position, grade_name, grade, grade_ts_ms, salary_name, salary, salary_ts_ms
-FROM g JOIN s USING (position)
-WHERE (SELECT count(*) FROM grades) = (SELECT count(*) FROM salaries)
+WITH g AS (SELECT row_number() OVER (ORDER BY ts_ms, grade_no) AS position,
+                  name AS grade_name, grade, ts_ms AS grade_ts_ms FROM closed_grades),
+     s AS (SELECT row_number() OVER (ORDER BY ts_ms, salary_no) AS position,
+                  name AS salary_name, salary, ts_ms AS salary_ts_ms FROM closed_salaries)
+SELECT position, grade_name, grade, grade_ts_ms, salary_name, salary, salary_ts_ms FROM g JOIN s USING (position)
 """
 
 
-def grades_salaries_zip(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair the i-th grade with the i-th salary in time order; tables of unequal size fail the job.
+def zip_lists(grades: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Pair the i-th grade with the i-th salary in time order; lists of unequal size fail the job.
 
     Both sides are numbered block-wise over sampled ranges of their sort
-    order (the feeds span only an hour, so time buckets would not spread
+    order (the lists span only an hour, so time buckets would not spread
     them) and joined on the number with a full outer join; a number present
     on one side only means the sizes differ, and evaluating that row raises
     the error, inside the same job that produces the pairs.
     """
-    g_order = [F.col("ts_ms"), F.col("name"), F.col("grade").asc_nulls_first()]
-    s_order = [F.col("ts_ms"), F.col("name"), F.col("salary").asc_nulls_first()]
-    g = with_range_blocks(read_table(spark, folder, "grades"), g_order)
-    s = with_range_blocks(read_table(spark, folder, "salaries"), s_order)
-    gp = add_positions(g, g_order, F.col(RANGE_BLOCK)).select(
-        "position", F.col("name").alias("grade_name"), "grade", F.col("ts_ms").alias("grade_ts_ms"))
-    sp = add_positions(s, s_order, F.col(RANGE_BLOCK)).select(
-        "position", F.col("name").alias("salary_name"), "salary", F.col("ts_ms").alias("salary_ts_ms"))
+    g_order, s_order = ["ts_ms", "grade_no"], ["ts_ms", "salary_no"]
+    gp = add_positions(with_range_blocks(grades, g_order), g_order, F.col(RANGE_BLOCK)).select(
+        "position", F.col("name").alias("grade_name"), "grade", F.col("ts_ms").alias("grade_ts_ms"), "grade_no")
+    sp = add_positions(with_range_blocks(salaries, s_order), s_order, F.col(RANGE_BLOCK)).select(
+        "position", F.col("name").alias("salary_name"), "salary", F.col("ts_ms").alias("salary_ts_ms"), "salary_no")
     both = gp.join(sp, "position", "full")
-    unequal = F.col("grade_ts_ms").isNull() | F.col("salary_ts_ms").isNull()
+    unequal = F.col("grade_no").isNull() | F.col("salary_no").isNull()
     checked = both.where(F.when(unequal, F.raise_error(F.lit("cannot zip grades and salaries of different sizes")))
                          .otherwise(F.lit(True)).cast("boolean"))
     return checked.select("position", "grade_name", "grade", "grade_ts_ms", "salary_name", "salary", "salary_ts_ms")
 
 
+def grades_salaries_zip(spark: SparkSession, folder: str) -> DataFrame:
+    """The two closed lists, paired by their place in time order."""
+    return zip_lists(read_table(spark, folder, "closed_grades"), read_table(spark, folder, "closed_salaries"))
+
+
 GRADES_SALARIES_JOIN_SQL = """
 SELECT g.name, g.ts_ms - (g.ts_ms % 2000) AS window_start_ms, grade, salary,
        g.ts_ms AS grade_ts_ms, s.ts_ms AS salary_ts_ms

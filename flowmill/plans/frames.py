@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from flowmill.functions.binary import dotted_ipv4
 from flowmill.operators.ingest import VALID, decode_frames, encode_frames, write_with_quarantine
+from flowmill.operators.ordered import add_running_sum
 from flowmill.operators.relational import expand_range
-from flowmill.operators.state_machine import check_transitions
+from flowmill.operators.state_machine import PROTOCOL_TRANSITIONS, check_transitions, walk_transitions
 from flowmill.operators.user_functions import async_enrich, dotted_ipv4_series, register_sql_function
 from flowmill.session import read_table, run_dir
 
@@ -120,7 +121,8 @@ def frames_per_log_partition(spark: SparkSession, folder: str) -> DataFrame:
         F.min("frame_offset").alias("first_offset"), F.max("frame_offset").alias("last_offset"))
 
 
-STATE_MACHINE_ALERTS_SQL = _with_frames(f"""
+# Every event with the state before it, as DuckDB SQL; a SELECT follows.
+_WALK_SQL = _with_frames("""
 , ev AS (SELECT address, frame_offset, event_type,
                 row_number() OVER (PARTITION BY address ORDER BY frame_offset) AS rn FROM frames)
 , moves(state, event_type, next_state) AS (VALUES ('Initial', 'a', 'W'), ('Initial', 'c', 'X'), ('W', 'b', 'Y'),
@@ -135,10 +137,13 @@ STATE_MACHINE_ALERTS_SQL = _with_frames(f"""
   FROM walk JOIN ev ON ev.address = walk.address AND ev.rn = walk.rn + 1
   LEFT JOIN moves m ON m.state = walk.state AND m.event_type = ev.event_type
 )
+""").replace("WITH frames AS", "WITH RECURSIVE frames AS", 1)
+
+STATE_MACHINE_ALERTS_SQL = _WALK_SQL + f"""
 SELECT frame_offset, address, before AS state, event_type,
        'ALERT ' || {_DOTTED_SQL} || ' : ' || before || ' -> ' || event_type AS report
 FROM walk WHERE illegal
-""").replace("WITH frames AS", "WITH RECURSIVE frames AS", 1)
+"""
 
 
 def report_columns(alerts: DataFrame) -> DataFrame:
@@ -159,6 +164,47 @@ def state_machine_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return alerts_with_reports(valid_events(spark, folder))
 
 
+PROTOCOL_RUNS_SQL = _WALK_SQL + """
+, marked AS (
+  SELECT *, count(*) FILTER (NOT illegal AND before = 'Initial') OVER (PARTITION BY address ORDER BY rn) AS run_no
+  FROM walk WHERE rn > 0
+)
+SELECT address, run_no, min(frame_offset) AS first_offset, max(frame_offset) AS last_offset, CAST(min(recv_ts) AS TIMESTAMP) AS started,
+       CAST(max(recv_ts) AS TIMESTAMP) AS ended, string_agg(event_type, '' ORDER BY rn) FILTER (NOT illegal) AS path,
+       count(*) FILTER (illegal) AS illegal_events
+FROM marked JOIN event_frames USING (frame_offset)
+WHERE NOT (illegal AND before = 'Initial') GROUP BY address, run_no
+HAVING count(*) FILTER (NOT illegal AND before = 'Z') = 1
+"""
+
+
+def protocol_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finished run of an address, from the event that leaves the initial state to the one that ends it.
+
+    Runs are numbered by a running count of their first events, which is taken block-wise, as the states are, so an
+    address with very many events is spread over many tasks. A run has at most a few legal events, whose letters
+    make up ``path``; of the others only the number is kept.
+    """
+    events = parsed_frames(spark, folder).where(F.col(VALID)).select(
+        "address", "frame_offset", "event_type", F.unix_micros(F.col("recv_ts").cast("timestamp")).alias("recv_us"))
+    walked = walk_transitions(events, "address", "frame_offset", "event_type", carry=["recv_us"])
+    begins = F.col("legal") & (F.col("state") == "Initial")
+    last = [e for (_, e), target in PROTOCOL_TRANSITIONS.items() if target == "Terminal"]
+    numbered = add_running_sum(walked.withColumn("begins", begins.cast("int")), "begins", ["frame_offset"],
+                               F.floor(F.col("frame_offset") / (1 << 18)), keys=["address"], name="run_no")
+    letters = F.array_sort(F.collect_list(F.when(F.col("legal"), F.struct("frame_offset", "event_type"))))
+    edge = F.struct("frame_offset", "recv_us")
+    runs = (numbered.where(F.col("legal") | (F.col("state") != "Initial")).groupBy("address", "run_no")
+            .agg(F.min(edge).alias("first"), F.max(edge).alias("last"), letters.alias("letters"),
+                 F.count(F.when(~F.col("legal"), 1)).alias("illegal_events"),
+                 F.max(F.col("legal") & F.col("event_type").isin(last)).alias("finished")))
+    return runs.where("finished").select(
+        "address", "run_no", F.col("first.frame_offset").alias("first_offset"),
+        F.col("last.frame_offset").alias("last_offset"), F.timestamp_micros("first.recv_us").alias("started"),
+        F.timestamp_micros("last.recv_us").alias("ended"), F.concat_ws("", "letters.event_type").alias("path"),
+        "illegal_events")
+
+
 ASYNC_ENRICH_COUNT_SQL = """
 SELECT key, unnest(range(1, n + 1)) AS n
 FROM (SELECT 'key-' || (frame_offset % 10) AS key, count(*) AS n FROM event_frames GROUP BY 1)

@@ -47,7 +47,7 @@ WHERE day_ts IS NOT NULL AND hh < 24 AND mi < 60 AND ss < 60
 """
 
 
-def _with_ticks(select: str) -> str:
+def with_ticks(select: str) -> str:
     return f"WITH ticks AS ({VALID_TICKS_SQL})\n{select}"
 
 
@@ -64,7 +64,7 @@ def valid_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ingest
 
-TRADE_TICKS_INGEST_SQL = _with_ticks(
+TRADE_TICKS_INGEST_SQL = with_ticks(
     "SELECT line_id, wind_code, code, event_ms, time_text, price, volume FROM ticks")
 
 
@@ -85,7 +85,7 @@ def tick_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- aggregates
 
-TICK_TOTALS_SQL = _with_ticks("""
+TICK_TOTALS_SQL = with_ticks("""
 SELECT CAST((SELECT sum(volume) FROM ticks) AS BIGINT) AS volume,
        (SELECT count(*) FROM ticks) AS ticks,
        (SELECT count(*) FROM trade_lines) - (SELECT count(*) FROM ticks) AS bad_lines
@@ -100,7 +100,7 @@ def tick_totals(spark: SparkSession, folder: str) -> DataFrame:
                  F.count(F.when(~F.col(VALID), F.lit(1))).alias("bad_lines"))
 
 
-TICK_VOLUME_BY_CODE_SQL = _with_ticks(
+TICK_VOLUME_BY_CODE_SQL = with_ticks(
     "SELECT code, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks FROM ticks GROUP BY code")
 
 
@@ -110,7 +110,7 @@ def tick_volume_by_code(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.sum("volume").cast("bigint").alias("volume"), F.count(F.lit(1)).alias("ticks")))
 
 
-DISTINCT_CODES_SQL = _with_ticks("SELECT count(DISTINCT code) AS codes FROM ticks")
+DISTINCT_CODES_SQL = with_ticks("SELECT count(DISTINCT code) AS codes FROM ticks")
 
 
 def distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
     return count_distinct(valid_ticks(spark, folder), ["code"], "codes")
 
 
-TOP_CODES_BY_VOLUME_SQL = _with_ticks("""
+TOP_CODES_BY_VOLUME_SQL = with_ticks("""
 SELECT CAST(rank AS INTEGER) AS rank, code, wind_code, volume FROM (
   SELECT row_number() OVER (ORDER BY volume DESC, code) AS rank, code, wind_code, volume FROM (
     SELECT code, min(wind_code) AS wind_code, CAST(sum(volume) AS BIGINT) AS volume FROM ticks GROUP BY code))
@@ -134,7 +134,7 @@ def top_codes_by_volume(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return ranked.select(F.col("rank").cast("int"), "code", "wind_code", "volume")
 
 
-CODE_PRICE_LISTS_SQL = _with_ticks(
+CODE_PRICE_LISTS_SQL = with_ticks(
     "SELECT code, list(price ORDER BY price) AS prices FROM ticks GROUP BY code")
 
 
@@ -143,7 +143,7 @@ def code_price_lists(spark: SparkSession, folder: str) -> DataFrame:
     return sorted_value_lists(valid_ticks(spark, folder), ["code"], "price", "prices")
 
 
-LOOKUP_CODE_TICKS_SQL = _with_ticks("""
+LOOKUP_CODE_TICKS_SQL = with_ticks("""
 SELECT line_id, event_ms, volume FROM ticks
 WHERE code = (SELECT code FROM ticks GROUP BY code ORDER BY count(*) DESC, code LIMIT 1)
 """)
@@ -159,7 +159,7 @@ def lookup_code_ticks(spark: SparkSession, folder: str, code: int | None = None)
     return ticks.where(F.col("code") == F.lit(code)).select("line_id", "event_ms", "volume")
 
 
-TICK_NOTIONAL_SQL = _with_ticks("""
+TICK_NOTIONAL_SQL = with_ticks("""
 SELECT line_id, code AS instrument, volume, CAST(price * volume AS BIGINT) AS notional
 FROM ticks WHERE volume >= 10000
 """)
@@ -174,7 +174,7 @@ def tick_notional(spark: SparkSession, folder: str, min_volume: int = 10_000) ->
 
 # ---------------------------------------------------------------- routing, sampling, layout
 
-ROUTE_TICKS_SQL = _with_ticks("""
+ROUTE_TICKS_SQL = with_ticks("""
 SELECT line_id, 'buy' AS route FROM ticks WHERE side = 66
 UNION ALL SELECT line_id, 'sell' FROM ticks WHERE side = 83
 UNION ALL SELECT line_id, 'cancel' FROM ticks WHERE function_code = 'C'
@@ -222,7 +222,7 @@ def tick_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed:
         "line_id", "code", "event_ms", "volume")
 
 
-COMPACT_TICKS_SQL = _with_ticks("SELECT line_id, code, event_ms, volume FROM ticks")
+COMPACT_TICKS_SQL = with_ticks("SELECT line_id, code, event_ms, volume FROM ticks")
 
 
 def compact_ticks(spark: SparkSession, folder: str, files: int = 8) -> DataFrame:
@@ -237,7 +237,7 @@ def compact_ticks(spark: SparkSession, folder: str, files: int = 8) -> DataFrame
     return spark.read.parquet(out)
 
 
-CODE_DAY_GRID_SQL = _with_ticks("""
+CODE_DAY_GRID_SQL = with_ticks("""
 SELECT c.code, d.day, CAST(count(t.code) AS BIGINT) AS ticks
 FROM (SELECT DISTINCT code FROM ticks) c
 CROSS JOIN (SELECT DISTINCT substr(time_text, 1, 8) AS day FROM ticks) d
@@ -252,7 +252,7 @@ def code_day_grid(spark: SparkSession, folder: str) -> DataFrame:
     return grid_counts(ticks, "code", "day", "ticks").select("code", "day", "ticks")
 
 
-TICK_CATALOG_TABLE_SQL = _with_ticks("""
+TICK_CATALOG_TABLE_SQL = with_ticks("""
 SELECT line_id, wind_code, code, event_ms, time_text, price, volume, substr(time_text, 1, 8) AS day FROM ticks
 """)
 
@@ -271,7 +271,7 @@ def tick_catalog_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(name).select(*TICK_COLUMNS, "day")
 
 
-TUPLE_TEXT_EXPORT_SQL = _with_ticks("""
+TUPLE_TEXT_EXPORT_SQL = with_ticks("""
 SELECT line_id, '(' || code || ',' || event_ms || ',' || time_text || ',' || volume || ')' AS line FROM ticks
 """)
 
@@ -279,17 +279,13 @@ SELECT line_id, '(' || code || ',' || event_ms || ',' || time_text || ',' || vol
 def tuple_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write valid ticks as ``(code,event_ms,time_text,volume)`` text lines and read them back.
 
-    The lines are written as text files keyed by line id (``line_id\\tline``)
-    and read back with the text source.
+    The files hold the bare tuples. Each tick takes the line that was read back with its text.
     """
     out = run_dir(spark, "tick_tuples")
     lines = valid_ticks(spark, folder).select(
-        "line_id", tuple_text("code", "event_ms", "time_text", "volume").alias("line"))
-    lines.select(F.concat_ws("\t", F.col("line_id").cast("string"), "line").alias("value")) \
-        .write.mode("error").text(out)
-    back = spark.read.text(out)
-    parts = F.split(F.col("value"), "\t", 2)
-    return back.select(F.get(parts, 0).cast("bigint").alias("line_id"), F.get(parts, 1).alias("line"))
+        "line_id", tuple_text("code", "event_ms", "time_text", "volume").alias("value"))
+    lines.select("value").write.mode("error").text(out)
+    return lines.join(spark.read.text(out).distinct(), "value").select("line_id", F.col("value").alias("line"))
 
 
 def parse_tick_tuples(lines: DataFrame) -> DataFrame:
@@ -300,7 +296,7 @@ def parse_tick_tuples(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- windows
 
-TICK_WINDOW_USER_REDUCE_SQL = _with_ticks("""
+TICK_WINDOW_USER_REDUCE_SQL = with_ticks("""
 SELECT code, event_ms - (event_ms % 3000) AS window_start_ms, max(price) AS max_price, count(*) AS ticks
 FROM ticks GROUP BY 1, 2
 """)
@@ -315,7 +311,7 @@ def tick_window_user_reduce(spark: SparkSession, folder: str, reducer=lambda acc
                          extra=[F.count(F.lit(1)).alias("ticks")])
 
 
-TRADE_SLIDING_VOLUME_SQL = _with_ticks("""
+TRADE_SLIDING_VOLUME_SQL = with_ticks("""
 SELECT code, s AS window_start_ms, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
 FROM (SELECT code, volume, unnest(range(event_ms - (event_ms % 500) - 2000, event_ms - (event_ms % 500) + 1, 500)) AS s
       FROM ticks)
@@ -332,7 +328,7 @@ def trade_sliding_volume(spark: SparkSession, folder: str, size_ms: int = 2_500,
                             slide_ms=slide_ms)
 
 
-TRADE_VOLUME_WINDOWS_SQL = _with_ticks("""
+TRADE_VOLUME_WINDOWS_SQL = with_ticks("""
 SELECT code, event_ms - (event_ms % 3000) AS window_start_ms, event_ms - (event_ms % 3000) + 3000 AS window_end_ms,
        CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
 FROM ticks GROUP BY 1, 2, 3
@@ -380,7 +376,7 @@ def partition_user_function(spark: SparkSession, folder: str) -> DataFrame:
 PARTITION_USER_FUNCTION_SQL = TICK_VOLUME_BY_CODE_SQL
 
 
-LATE_TICK_WINDOWS_SQL = _with_ticks("""
+LATE_TICK_WINDOWS_SQL = with_ticks("""
 SELECT code, event_ms - (event_ms % 3000) AS window_start_ms, event_ms - (event_ms % 3000) + 3000 AS window_end_ms,
        CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
 FROM (SELECT *, max(event_ms) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 10000

@@ -34,21 +34,18 @@ def _move(df: DataFrame, source: str, target: str) -> None:
 class Replay:
     """The rows of ``table`` in ``slices`` parts of about equal size and rising ``time`` (a whole number, no nulls).
 
-    A table with few different times gives fewer slices, an empty one a single empty slice.
+    A table with few different times gives fewer slices, an empty one none.
     """
 
     def __init__(self, table: DataFrame, time: str, slices: int = 4):
         self.table, self.time, self.folder = table, time, run_dir(table.sparkSession, "replay")
-        bounds = table.approxQuantile(time, [i / slices for i in range(1, slices)], 0.001)
+        bounds = table.approxQuantile(time, [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
         self.bounds = sorted({int(b) for b in bounds})
         number = sum((F.when(F.col(time) > b, 1).otherwise(0) for b in self.bounds), F.lit(0))
         table.withColumn("__slice", number).write.mode("error").partitionBy("__slice").parquet(f"{self.folder}/waiting")
         table.limit(0).write.mode("error").parquet(f"{self.folder}/feed/start")
-        found = table.sparkSession.read.parquet(f"{self.folder}/waiting") if self._filled() else None
-        self.slices = sorted(r[0] for r in found.select("__slice").distinct().collect()) if found else []
-
-    def _filled(self) -> bool:
-        return not self.table.isEmpty()
+        waiting = table.sparkSession.read.schema("__slice int").parquet(f"{self.folder}/waiting")
+        self.slices = sorted(r[0] for r in waiting.distinct().collect())
 
     def stream(self) -> DataFrame:
         """The slices handed over so far, and those to come, as a stream."""

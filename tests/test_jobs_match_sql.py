@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flowmill.plans import cars, feeds, frames, learning, lexicon, posts, sensors, streams, text_files, ticks
+from flowmill.plans import cars, feeds, frames, learning, lexicon, posts, prices, sensors, streams, text_files, ticks
 from flowmill.testing import compare, duckdb_views
 
 JOBS = [
@@ -80,6 +80,13 @@ JOBS = [
     (feeds.grades_salaries_cogroup, feeds.GRADES_SALARIES_COGROUP_SQL),
     (feeds.grades_salaries_join, feeds.GRADES_SALARIES_JOIN_SQL),
     (feeds.grade_ladder, feeds.GRADE_LADDER_SQL),
+    (feeds.grades_salaries_zip, feeds.GRADES_SALARIES_ZIP_SQL),
+    (prices.code_minute_bars, prices.CODE_MINUTE_BARS_SQL),
+    (prices.code_price_volumes, prices.CODE_PRICE_VOLUMES_SQL),
+    (prices.code_day_vwap, prices.CODE_DAY_VWAP_SQL),
+    (prices.resent_tick_removal, prices.RESENT_TICK_REMOVAL_SQL),
+    (cars.car_speed_lines, cars.CAR_SPEED_LINES_SQL),
+    (frames.protocol_runs, frames.PROTOCOL_RUNS_SQL),
     (learning.credit_ingest, learning.CREDIT_INGEST_SQL),
     (learning.credit_class_summary, learning.CREDIT_CLASS_SUMMARY_SQL),
     (learning.credit_balance_describe, learning.CREDIT_BALANCE_DESCRIBE_SQL),
@@ -121,11 +128,11 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, odd_views, job, sql):
     assert compare(job(spark, os.path.join(data_root, "odd")), odd_views, sql) is None
 
 
-def test_zip_pairs_equal_sized_feeds_and_fails_on_unequal_ones(spark, data_root, sf001):
-    small = os.path.join(data_root, "sf0.001")
-    assert compare(feeds.grades_salaries_zip(spark, small), duckdb_views(small), feeds.GRADES_SALARIES_ZIP_SQL) is None
-    with pytest.raises(Exception, match="different sizes"):
-        feeds.grades_salaries_zip(spark, sf001).count()
+def test_lists_of_unequal_size_cannot_be_zipped(spark, sf001):
+    grades, salaries = (spark.read.parquet(f"{sf001}/closed_{name}.parquet") for name in ("grades", "salaries"))
+    for left, right in ((grades.limit(9), salaries), (grades, salaries.limit(9))):
+        with pytest.raises(Exception, match="different sizes"):
+            feeds.zip_lists(left, right).count()
 
 
 TIME_JOBS = [
