@@ -9,6 +9,8 @@ scan's generated code and scales with the number of input files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,22 +133,34 @@ def parse_sensor_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 LEXICON_COLUMNS = ["word", "valence", "valence_sd", "arousal", "arousal_sd"]
 
 
+def _parsed_once(pieces: Column, typed: Callable[[Column], tuple[dict[str, Column], Column]]) -> Column:
+    """Columns derived from the ``pieces`` of a line, null where it is invalid, and ``is_valid``.
+
+    They are made inside one lambda, as in :func:`parse_ticks`, so that the line is taken apart once.
+    """
+    def row(p: Column) -> Column:
+        values, valid = typed(p)
+        ok = F.coalesce(valid, F.lit(False))
+        return F.struct(*[F.when(ok, v).alias(n) for n, v in values.items()], ok.alias(VALID))
+
+    return F.inline(F.transform(F.array(pieces), row))
+
+
 def parse_lexicon(lines: DataFrame, line: str = "line", sep: str = ";") -> DataFrame:
     """Parse ``word;valence;valence_sd;arousal;arousal_sd`` lines.
 
     The word is trimmed and must not be empty; the four numbers must be
     plain decimals with a dot, so a header line or a comma decimal fails.
     """
-    f = F.split(F.col(line), sep, -1)
-    word = strip_space(F.get(f, 0))
-    nums = [strict_decimal(F.get(f, i)) for i in range(1, 5)]
-    ok = (F.size(f) == 5) & (word != F.lit(""))
-    for n in nums:
-        ok = ok & n.isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    return lines.select("*", F.when(ok, word).alias("word"),
-                        *[F.when(ok, n).alias(c) for n, c in zip(nums, LEXICON_COLUMNS[1:])],
-                        ok.alias(VALID))
+    def typed(f: Column) -> tuple[dict[str, Column], Column]:
+        word = strip_space(F.get(f, 0))
+        numbers = [strict_decimal(F.get(f, i)) for i in range(1, 5)]
+        valid = (F.size(f) == 5) & (word != F.lit(""))
+        for n in numbers:
+            valid = valid & n.isNotNull()
+        return dict(zip(LEXICON_COLUMNS, [word, *numbers])), valid
+
+    return lines.select("*", _parsed_once(F.split(F.col(line), sep, -1), typed))
 
 
 # ---------------------------------------------------------------- JSON posts
@@ -166,18 +180,18 @@ def parse_posts(posts: DataFrame, raw: str = "raw") -> DataFrame:
     parsed once per post into Spark's variant type, inside the JVM.
     """
     check = F.crc32(F.col(raw))
-    v = F.try_parse_json(F.concat(F.lit("["), F.col(raw), F.lit(","), check, F.lit("]")))
-    ok = F.coalesce(
-        (F.try_variant_get(v, "$[1]", "bigint") == check)
-        & (_json_type(v, "$[0].text") == F.lit("STRING"))
-        & (_json_type(v, "$[0].user.lang") == F.lit("STRING"))
-        & _json_type(v, "$[0].user").startswith("OBJECT"),
-        F.lit(False))
-    return posts.select(
-        "*",
-        F.when(ok, F.variant_get(v, "$[0].user.lang", "string")).alias("lang"),
-        F.when(ok, F.variant_get(v, "$[0].text", "string")).alias("text"),
-        ok.alias(VALID))
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(raw), F.lit(","), check, F.lit("]")))
+
+    def typed(p: Column) -> tuple[dict[str, Column], Column]:
+        v = p.getField("v")
+        valid = ((F.try_variant_get(v, "$[1]", "bigint") == p.getField("check"))
+                 & (_json_type(v, "$[0].text") == F.lit("STRING"))
+                 & (_json_type(v, "$[0].user.lang") == F.lit("STRING"))
+                 & _json_type(v, "$[0].user").startswith("OBJECT"))
+        return {"lang": F.try_variant_get(v, "$[0].user.lang", "string"),
+                "text": F.try_variant_get(v, "$[0].text", "string")}, valid
+
+    return posts.select("*", _parsed_once(F.struct(whole.alias("v"), check.alias("check")), typed))
 
 
 # ---------------------------------------------------------------- credit CSV
@@ -194,14 +208,15 @@ def parse_credit(lines: DataFrame, line: str = "line",
                  one_based: list[int] | None = None) -> DataFrame:
     """Parse 21-number credit lines into doubles, shifting coded fields to start at 0."""
     shift = set(CREDIT_ONE_BASED if one_based is None else one_based)
-    f = F.split(F.col(line), ",", -1)
-    nums = [strict_decimal(F.get(f, i)) for i in range(len(CREDIT_COLUMNS))]
-    ok = F.size(f) == len(CREDIT_COLUMNS)
-    for n in nums:
-        ok = ok & n.isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    return lines.select("*", *[F.when(ok, n - 1 if i in shift else n).alias(c)
-                               for i, (n, c) in enumerate(zip(nums, CREDIT_COLUMNS))], ok.alias(VALID))
+
+    def typed(f: Column) -> tuple[dict[str, Column], Column]:
+        numbers = [strict_decimal(F.get(f, i)) for i in range(len(CREDIT_COLUMNS))]
+        valid = F.size(f) == len(CREDIT_COLUMNS)
+        for n in numbers:
+            valid = valid & n.isNotNull()
+        return {c: n - 1 if i in shift else n for i, (n, c) in enumerate(zip(numbers, CREDIT_COLUMNS))}, valid
+
+    return lines.select("*", _parsed_once(F.split(F.col(line), ",", -1), typed))
 
 
 # ---------------------------------------------------------------- demand CSV

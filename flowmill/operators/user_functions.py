@@ -9,6 +9,9 @@ the driver.
 from __future__ import annotations
 
 import concurrent.futures
+import itertools
+import subprocess
+import threading
 import time
 from collections.abc import Callable, Iterator
 
@@ -43,26 +46,35 @@ def pipe_lines(df: DataFrame, column: str, command: list[str]) -> DataFrame:
     """Stream each partition's lines through an external command on the executors.
 
     Lines are written to the command's standard input, one per line, and
-    each line of its output becomes a row ``line``. A non-zero exit status
-    fails the task, and so the job.
+    each line of its output becomes a row ``line``. Input is fed and output read
+    at the same time, in bounded parts. A non-zero exit status fails the task,
+    and so the job.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import subprocess
-        import tempfile
-        with tempfile.TemporaryFile() as stdin_file:
-            for pdf in batches:
-                for value in pdf[column]:
-                    stdin_file.write(("" if value is None else value).encode("utf-8") + b"\n")
-            stdin_file.seek(0)
-            done = subprocess.run(command, stdin=stdin_file, stdout=subprocess.PIPE, check=False)
-        if done.returncode != 0:
-            raise RuntimeError(f"command {command!r} exited with status {done.returncode}")
-        out = done.stdout.decode("utf-8", errors="surrogateescape")
-        lines = out.split("\n")
-        if lines and lines[-1] == "":
-            lines.pop()
-        for start in range(0, len(lines), 10_000):
-            yield pd.DataFrame({"line": lines[start:start + 10_000]})
+        with subprocess.Popen(command, stdin=subprocess.PIPE, stdout=subprocess.PIPE) as process:
+            failed: list[BaseException] = []
+
+            def feed() -> None:
+                try:
+                    with process.stdin as lines:
+                        for pdf in batches:
+                            for value in pdf[column]:
+                                lines.write(("" if value is None else value).encode("utf-8") + b"\n")
+                except BrokenPipeError:
+                    pass
+                except BaseException as error:
+                    failed.append(error)
+                    process.kill()
+
+            writer = threading.Thread(target=feed, daemon=True)
+            writer.start()
+            while part := list(itertools.islice(process.stdout, 10_000)):
+                yield pd.DataFrame({"line": [s.removesuffix(b"\n").decode("utf-8", "surrogateescape") for s in part]})
+            writer.join()
+        if failed:
+            raise failed[0]
+        if process.returncode != 0:
+            raise RuntimeError(f"command {command!r} exited with status {process.returncode}")
     return df.select(column).mapInPandas(run, "line string")
 
 

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowmill.functions.text import tokens
-from flowmill.operators.ingest import VALID, decode_frames, parse_posts, parse_sensor_lines
-from flowmill.operators.state_machine import check_transitions, end_states
-from flowmill.plans.frames import report_columns
+from flowmill.operators.ingest import VALID, parse_posts, parse_sensor_lines
 from flowmill.plans.posts import rank_terms, with_posts
 from flowmill.plans.sensors import with_readings
-from flowmill.plans.streams import ALERT_SCHEMA
+from flowmill.plans.streams import ALERT_SCHEMA, follow_transitions
 from flowmill.session import read_table, run_dir
 from flowmill.sources.replay import END_OF_FEED_MS, Replay
 from flowmill.streaming.core import read_batches, run_available, write_attempt
@@ -145,40 +143,6 @@ def window_pairs(grades: DataFrame, salaries: DataFrame, size_ms: int) -> DataFr
 
 # ---------------------------------------------------------------- protocol events
 
-STATE_SCHEMA = "address int, state string, last_offset bigint"
-
-
-def follow_transitions(frames: DataFrame, out: str) -> StreamingQuery:
-    """Start a query that writes an alert for every illegal event of a stream of raw frames.
-
-    Each micro-batch is scanned in parallel, also within one busy address, from the states that the batch before it
-    left in the table ``out/states``. Reports go to ``out/reports`` as text and alerts to ``out/alerts``. A batch that
-    is run again after a crash starts from the same states, and only one finished attempt of it counts. Frames must
-    come in the order of their offsets from batch to batch; one that comes too late fails the job.
-    """
-    def write_batch(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        events = batch.persist()
-        before = read_batches(spark, f"{out}/states/{number - 1}", STATE_SCHEMA)
-        spans = events.groupBy("address").agg(F.min("frame_offset").alias("first"), F.max("frame_offset").alias("last"))
-        late = spans.join(before, "address").where("first <= last_offset").first()
-        if late:
-            raise ValueError(f"frame {late['first']} came after frame {late['last_offset']} of the same address")
-        alerts = report_columns(check_transitions(events, "address", "frame_offset", "event_type", entering=before))
-        alerts = alerts.select("frame_offset", "address", "state", "event_type", "report").persist()
-        write_attempt(alerts.select("report"), f"{out}/reports", number, "text")
-        write_attempt(alerts, f"{out}/alerts", number)
-        after = (end_states(events, "address", "frame_offset", "event_type", before).join(spans, "address")
-                 .select("address", "state", F.col("last").alias("last_offset")))
-        write_attempt(after.unionByName(before.join(after, "address", "left_anti")), f"{out}/states/{number}", number)
-        alerts.unpersist()
-        events.unpersist()
-
-    events = decode_frames(frames).where(F.col(VALID)).select("address", "frame_offset", "event_type")
-    return (events.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write_batch)
-            .trigger(availableNow=True).start())
-
-
 def state_machine_alerts_stream(spark: SparkSession, folder: str, slices: int = SLICES) -> DataFrame:
     """An alert with a report line for every event that its address's protocol state does not allow."""
     out = run_dir(spark, "transition-alerts-live")

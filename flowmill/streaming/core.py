@@ -16,13 +16,14 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from flowmill.operators.relational import expand_range
+
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -63,30 +64,31 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _running_count(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    seen = int(state.get[0]) if state.exists else 0
-    added = 0
+def _count_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        added += len(pdf)
-    start, stop = seen + 1, seen + added
-    state.update((stop,))
-    step = 1 << 16
-    for lo in range(start, stop + 1, step):
-        n = np.arange(lo, min(stop, lo + step - 1) + 1, dtype=np.int64)
-        yield pd.DataFrame({"key": np.repeat(key[0], len(n)), "n": n})
+        yield pdf.groupby("key", dropna=False, sort=False).size().rename("added").reset_index()
+
+
+def _next_numbers(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    seen = int(state.get[0]) if state.exists else 0
+    last = seen + sum(int(pdf["added"].sum()) for pdf in batches)
+    state.update((last,))
+    yield pd.DataFrame({"key": [key[0]], "first": [seen + 1], "last": [last]})
 
 
 def running_counts_stream(stream: DataFrame, key: str) -> DataFrame:
     """For every input row, ``(key, n)`` with ``n`` the key's running count including it.
 
     The count per key lives in the state store, so it survives restarts
-    from the checkpoint. Within a micro-batch the rows of a key are counted
-    chunk by chunk, never held in memory together.
+    from the checkpoint. Rows are counted by Arrow batch before they reach the
+    state, which gives each key one range of numbers per micro-batch; the
+    ranges are written out by many tasks, so a frequent key burdens none.
     """
     key_type = dict(stream.dtypes)[key]
-    out = stream.select(F.col(key).alias("key")).groupBy("key").applyInPandasWithState(
-        _running_count, f"key {key_type}, n bigint", "seen bigint", "append", GroupStateTimeout.NoTimeout)
-    return out.withColumnRenamed("key", key)
+    counted = stream.select(F.col(key).alias("key")).mapInPandas(_count_batch, f"key {key_type}, added bigint")
+    ranges = counted.groupBy("key").applyInPandasWithState(
+        _next_numbers, f"key {key_type}, first bigint, last bigint", "seen bigint", "append", GroupStateTimeout.NoTimeout)
+    return expand_range(ranges, F.col("first"), F.col("last"), "n").select(F.col("key").alias(key), "n")
 
 
 def write_updates(df: DataFrame, out: str, checkpoint: str, fmt: str = "parquet",

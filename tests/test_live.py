@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowmill.plans import cars, feeds, frames, live, sensors
+from flowmill.plans.streams import follow_transitions
 from flowmill.session import read_table
 from flowmill.sources.replay import Replay
 from flowmill.streaming.core import folder_stream, read_batches, run_available, write_attempt
@@ -80,10 +81,10 @@ def test_frames_that_come_too_late_fail(spark, odd, tmp_path):
     log = read_table(spark, odd, "event_frames")
     middle = log.approxQuantile("frame_offset", [0.5], 0.0)[0]
     log.where(F.col("frame_offset") > middle).write.parquet(f"{tmp_path}/log/1")
-    run_available(live.follow_transitions(folder_stream(spark, f"{tmp_path}/log/*", log.schema), f"{tmp_path}/out"))
+    run_available(follow_transitions(folder_stream(spark, f"{tmp_path}/log/*", log.schema), f"{tmp_path}/out"))
     log.where(F.col("frame_offset") <= middle).write.parquet(f"{tmp_path}/log/2")
     with pytest.raises(Exception, match="of the same address"):
-        run_available(live.follow_transitions(folder_stream(spark, f"{tmp_path}/log/*", log.schema), f"{tmp_path}/out"))
+        run_available(follow_transitions(folder_stream(spark, f"{tmp_path}/log/*", log.schema), f"{tmp_path}/out"))
 
 
 def test_an_attempt_that_was_cut_short_does_not_count(spark, tmp_path):
