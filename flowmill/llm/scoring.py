@@ -124,8 +124,8 @@ def _classes(docs: DataFrame, keys: np.ndarray, counts: np.ndarray, n_classes: i
             part = pairs[start:start + 100_000]
             yield record_batch(pair=part, n=totals[part])
 
-    found = map_arrow(docs.select("text"), follow, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    profile = np.bincount(found["pair"], weights=found["n"], minlength=len(keys) * len(common)).reshape(len(keys), -1)
+    found = map_arrow(docs.select("text"), follow, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    profile = np.bincount(found["pair"].to_numpy(), weights=found["n"].to_numpy(), minlength=len(keys) * len(common)).reshape(len(keys), -1)
     profile = np.sqrt(profile + 0.02)
     profile /= np.linalg.norm(profile, axis=1, keepdims=True)
     centres = profile[np.argsort(-counts, kind="stable")[:n_classes]]
@@ -193,8 +193,8 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary_size: int = 60_
     """
     counts = cut_lineage(count_tokens(training), "token-counts")
     total, distinct = (x or 0 for x in counts.agg(F.sum("n"), F.count("*")).first())
-    top = counts.orderBy(F.desc("n"), "token").limit(vocabulary_size).toPandas()
-    keys, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = counts.orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
+    keys, n = top["token"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(keys)
     keys, n = keys[order], n[order]
     classes = _classes(training, keys, n, n_classes) if len(keys) else np.empty(0, dtype=np.int64)
