@@ -13,7 +13,7 @@ of their union. The join works in four steps.
 4. Sets of a tile that are not yet in one group are compared by bitmap
    signatures. The bits in which two signatures differ bound the overlap from
    above; pairs that may still reach the threshold are decided by exact
-   intersection of the sorted sets, first one pair for every two groups, then
+   intersection of the sorted sets, first one pair for each group, twice, then
    all pairs whose groups are still apart.
 
 Tiles are cut into squares of bounded side, so no task holds a whole large tile.
@@ -35,6 +35,8 @@ from flowmill.llm.textblocks import TextBlock, find_words, in_text_repeats, mix,
 from flowmill.session import cut_lineage, read_table
 
 SIGNATURE_BITS = 1024
+#: How often each group is tried with one other group before all pairs that are left are decided.
+_TURNS = 2
 
 
 def shingle_sets(block: TextBlock, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -107,24 +109,41 @@ def _sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
 
 
 def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
-    """``(key, band, node)``: each set in the tiles of its first shared n-grams, for its own band of sizes and the next."""
-    width = np.log(100 / threshold)
+    """``(key, band, node, before)``: each set in the tiles of its first shared n-grams, for its own band and the next.
+
+    ``before`` holds half of each of the two n-grams before ``key``, by which :func:`_close_pairs` knows that two sets
+    have met already.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, bands, nodes = [], [], []
+            keys, bands, nodes, before = [], [], [], []
             for node, size, members in zip(*(batch[c].to_pylist() for c in ("node", "n_shingles", "members"))):
                 common = _unpack(members).view(np.int64)
                 first = common[:len(common) + threshold * size // -100 + 1]
-                band = int(np.log(size) / width)
+                band = int(_bands(size, threshold))
+                earlier = np.concatenate([[0, 0], first]).view(np.uint64)[:-1] >> np.uint64(32)
                 keys += [first, first]
+                before += [(earlier[1:] << np.uint64(32) | earlier[:-1]).view(np.int64)] * 2
                 bands.append(np.repeat([band, band + 1], len(first)))
                 nodes.append(np.full(2 * len(first), node))
             if keys:
                 yield record_batch(key=np.concatenate(keys), band=np.concatenate(bands).astype(np.int32),
-                                   node=np.concatenate(nodes))
+                                   node=np.concatenate(nodes), before=np.concatenate(before))
+
+    return map_arrow(sets.select("node", "n_shingles", "members"), deal, "key bigint, band int, node bigint, before bigint")
+
+
+def _bands(sizes: np.ndarray, threshold: int) -> np.ndarray:
+    """The band of sizes that a set is in; linked sets are in the same or in neighbouring ones."""
+    return np.floor(np.log(sizes) / np.log(100 / threshold))
+
 
-    return map_arrow(sets.select("node", "n_shingles", "members"), deal, "key bigint, band int, node bigint")
+def _have_met(before: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether two sets share one of the n-grams just before that of their tile, so that an earlier tile has both."""
+    low, high = before & np.uint64(0xFFFFFFFF), before >> np.uint64(32)
+    other_low, other_high = other & np.uint64(0xFFFFFFFF), other >> np.uint64(32)
+    return (((low == other_low) | (low == other_high)) & (low > 0)) | (((high == other_low) | (high == other_high)) & (high > 0))
 
 
 def _may_link(total: np.ndarray, shared: np.ndarray, bits: np.ndarray, other_bits: np.ndarray, threshold: int) -> np.ndarray:
@@ -188,15 +207,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
 def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
     """Pairs ``(a, b)`` of a tile that are in different groups and whose signatures allow a link, with their groups.
 
-    ``rows`` has key, band, node, component, n_shingles, n_shared and signature. A tile with
-    more than ``side`` sets is cut into chunks, and every two chunks meet in a square.
+    ``rows`` has key, band, node, before, component, n_shingles, n_shared and signature. A tile with
+    more than ``side`` sets is cut into chunks, and every two chunks meet in a square. Two sets often share many
+    tiles; all but the first of a run of tiles, and the second band of sizes, pass them over.
     """
     tile = ["key", "band"]
     chunks = rows.groupBy(*tile).agg(F.ceil(F.count("*") / side).cast("int").alias("chunks"))
     dealt = rows.join(chunks, tile).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
     squares = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         *tile, F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-        "chunk", "node", "component", "n_shingles", "n_shared", "signature")
+        "chunk", "node", "before", "component", "n_shingles", "n_shared", "signature")
     square = [*tile, "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,13 +225,15 @@ def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
             group = np.cumsum(np.concatenate([[False], np.any([c[1:] != c[:-1] for c in columns], axis=0)]))
             chunk, low, high = (part[c].to_numpy() for c in ("chunk", "low", "high"))
             node, component, size, shared = (part[c].to_numpy() for c in ("node", "component", "n_shingles", "n_shared"))
-            bits = _signature_bits(part["signature"])
+            bits, before, band = _signature_bits(part["signature"]), part["before"].to_numpy().view(np.uint64), part["band"].to_numpy()
+            own_band = _bands(size, threshold)
             last = np.searchsorted(group, group, side="right")
             for step in range(1, int((last - np.arange(len(node))).max())):
                 i = np.flatnonzero(np.arange(len(node)) + step < last)
                 j = i + step
                 fit = (component[i] != component[j]) & ((low[i] == high[i]) | (chunk[i] != chunk[j]))
                 fit &= 100 * np.minimum(size[i], size[j]) >= threshold * np.maximum(size[i], size[j])
+                fit &= (np.maximum(own_band[i], own_band[j]) == band[i]) & ~_have_met(before[i], before[j])
                 i, j = i[fit], j[fit]
                 fit = _may_link(size[i] + size[j], shared[i] + shared[j], bits[i], bits[j], threshold)
                 if fit.any():
@@ -250,19 +272,23 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
     nearest = _possible(to_pivots, sets, threshold).groupBy("b").agg(F.min("a").alias("a"))
     starred = cut_lineage(_linked(nearest, sets, threshold), "links-to-pivots")
     groups = connected_components(starred)
-    placed = tiles.select(*tile, "node").join(groups, "node", "left").withColumn(
+    placed = tiles.select(*tile, "node", "before").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     open_tiles = placed.groupBy(*tile).agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least < most").select(*tile)
     rest = placed.join(open_tiles, tile).join(sets.select("node", "n_shingles", "n_shared", "signature"), "node")
-    close = cut_lineage(_close_pairs(rest, threshold, side), "close-pairs")
-    one = close.groupBy("group_a", "group_b").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-    links = cut_lineage(starred.unionByName(_linked(one, sets, threshold)), "links-between-groups")
-    groups = connected_components(links)
-    sides = [groups.select(F.col("node").alias(name), F.col("component").alias(f"now_{name}")) for name in ("a", "b")]
-    apart = close.join(sides[0], "a", "left").join(sides[1], "b", "left").where(
-        F.coalesce("now_a", "a") != F.coalesce("now_b", "b")).select("a", "b")
-    links = links.unionByName(_linked(apart, sets, threshold))
+    open_pairs = close = cut_lineage(_close_pairs(rest, threshold, side), "close-pairs")
+    links = starred
+    for turn in range(_TURNS):
+        one = open_pairs.groupBy("group_b").agg(
+            F.min(F.struct(F.xxhash64("a", "b", F.lit(turn)), "a", "b")).alias("pair")).select("pair.a", "pair.b")
+        links = cut_lineage(links.unionByName(_linked(one, sets, threshold)), "links-between-groups")
+        groups = connected_components(links)
+        sides = [groups.select(F.col("node").alias(x), F.col("component").alias(f"now_{x}")) for x in ("a", "b")]
+        now = [F.coalesce(f"now_{x}", x) for x in ("a", "b")]
+        open_pairs = close.join(sides[0], "a", "left").join(sides[1], "b", "left").where(now[0] != now[1]).select(
+            "a", "b", F.least(*now).alias("group_a"), F.greatest(*now).alias("group_b"))
+    links = links.unionByName(_linked(open_pairs.select("a", "b"), sets, threshold))
     return rows.select("doc_id", "text_key", "n_shingles", "node").join(
         connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
 
