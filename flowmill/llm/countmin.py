@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowmill.llm.tables import LatestResult, map_arrow, record_batch
@@ -28,6 +29,8 @@ from flowmill.session import run_dir
 
 _SLICE_BITS = 16
 _FLUSH = 2_000_000
+#: A task sends cells on when it has about this many for each slice, so the rows sent grow with the input alone.
+_HASHES_A_ROW = 256
 
 
 def choose_bits(docs: DataFrame, text: str = "text", cells_a_byte: float = 1.3, max_bits: int = 30) -> int:
@@ -39,13 +42,14 @@ def choose_bits(docs: DataFrame, text: str = "text", cells_a_byte: float = 1.3,
 def mark_repeated(docs: DataFrame, hashes: Callable[[TextBlock], np.ndarray], bits: int, text: str = "text") -> str:
     """Write the marks for ``hashes``, which gives each hash of a text once, and return their path."""
     shift = np.uint64(64 - bits)
+    together = max(_HASHES_A_ROW << (bits - _SLICE_BITS), 1 << 18)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for _, block in text_blocks(batches, text):
             waiting.append((hashes(block) >> shift).astype(np.uint32))
             size += len(waiting[-1])
-            if size >= _FLUSH:
+            if size >= together:
                 yield _by_slice(np.concatenate(waiting))
                 waiting, size = [], 0
         if size:
@@ -65,6 +69,17 @@ def mark_keys(keys: DataFrame, bits: int) -> str:
     return _write_marks(map_arrow(keys, count, "slice int, cells binary"))
 
 
+def may_contain(keys: DataFrame, column: str) -> Column:
+    """Whether a 64-bit hash ``column`` may be among the only column of ``keys``; never false for one that is."""
+    bits = min(30, max(20, (16 * keys.count()).bit_length()))
+    marks = mark_keys(keys, bits)
+
+    def known(hashes: pd.Series) -> pd.Series:
+        return pd.Series(maybe_repeated(marks, bits, hashes.to_numpy().view(np.uint64)))
+
+    return F.pandas_udf(known, "boolean")(F.col(column))
+
+
 def _write_marks(counts: DataFrame) -> str:
     path = run_dir(counts.sparkSession, "repeated-cells")
     merged = map_arrow(counts.repartition("slice").sortWithinPartitions("slice"), _merge, "slice int, marks binary")
