@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowmill.llm.countmin import choose_bits, mark_keys, mark_repeated, maybe_repeated
+from flowmill.llm.countmin import choose_bits, mark_keys, mark_repeated, may_contain, maybe_repeated
 from flowmill.llm.tables import map_arrow, record_batch
 from flowmill.llm.textblocks import TextBlock, covered, substring_hashes, text_blocks
 from flowmill.session import cut_lineage, read_table
@@ -216,8 +216,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, batches: int = 2
             yield record_batch(doc_id=rows["doc_id"], kept=pa.array(kept, pa.binary()), n_bytes=np.diff(block.offsets),
                                n_removed=pa.array(gone, pa.int64()), n_spans=pa.array(spans, pa.int64()))
 
-    found = repeated_strings(keyed, length, batches).withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    joined = keyed.join(found, (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    found = cut_lineage(repeated_strings(keyed, length, batches).withColumnsRenamed(
+        {"doc_id": "found_id", "text_key": "found_key"}), "repeated-ranges")
+    # Only texts that may have a range are moved to meet it.
+    touched = may_contain(found.select("found_key"), "text_key")
+    joined = keyed.where(touched).join(
+        found, (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+    others = keyed.where(~touched).select("doc_id", "text", *[F.lit(None).cast("array<bigint>").alias(c) for c in ("starts", "ends")])
+    joined = joined.select("doc_id", "text", "starts", "ends").unionByName(others)
     return map_arrow(joined.select("doc_id", "text", "starts", "ends"), cut,
                      "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
