@@ -57,7 +57,11 @@ def source_targets(sizes: DataFrame, weights: list[float], max_epochs: int) -> D
 
 
 def plan_mix(rows: DataFrame, weights: list[float], max_epochs: int = 3, rows_a_bin: int = 2000) -> DataFrame:
-    """For each source of ``rows`` (source, size, key): size, target, whole epochs, and the largest key taken once more."""
+    """For each source of ``rows`` (source, size, key): size, target, whole epochs, and the largest key taken once more.
+
+    Repeated rows share a key. Where the budget runs out among them, ``cut_key`` is their key and ``cut_share`` the
+    share of them to take.
+    """
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
     plan = source_targets(sources.select("source", "source_size"), weights, max_epochs)
     plan = plan.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
@@ -74,35 +78,43 @@ def plan_mix(rows: DataFrame, weights: list[float], max_epochs: int = 3, rows_a_
             .where("before < rest and rest <= before + words")
             .select(F.col("source").alias("last_source"), F.col("bin").alias("last_bin"), "before"))
     inside = binned.join(last, F.col("source").eqNullSafe(F.col("last_source")) & (F.col("bin") == F.col("last_bin")))
-    filled = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key")) - F.col("size") / 2
-    limits = (inside.withColumn("filled", filled).groupBy("source", "last_bin", "rows")
-              .agg(F.max(F.when(F.col("filled") <= F.col("rest"), F.col("key"))).alias("taken"),
-                   F.min("key").alias("first")))
+    copies = inside.groupBy("source", "before", "rest", "key").agg(F.sum("size").alias("words"), F.count("*").alias("copies"))
+    start = F.col("before") + F.sum("words").over(Window.partitionBy("source").orderBy("key")) - F.col("words")
+    share = F.when(F.col("words") > 0, (F.col("rest") - start) / F.col("words")).otherwise((start <= F.col("rest")).cast("double"))
+    share = F.when(F.col("copies") == 1, F.when(share >= 0.5, 1.0).otherwise(0.0)).otherwise(share)
+    cut = F.when((F.col("share") > 0) & (F.col("share") < 1), F.struct("key", "share"))
+    limits = (copies.withColumn("share", share).groupBy("source")
+              .agg(F.max(F.when(F.col("share") >= 1, F.col("key"))).alias("taken"), F.min("key").alias("first"),
+                   F.max(cut).alias("cut")))
     limit = F.coalesce("taken", F.col("first") - 1e-12 * F.col("first"))
-    return plan.join(limits.select(F.col("source").alias("name"), limit.alias("limit")),
+    return plan.join(limits.select(F.col("source").alias("name"), limit.alias("limit"), "cut"),
                      F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "source", "source_size", "target", "epochs", F.coalesce("limit", F.lit(-1.0)).alias("limit"))
+        "source", "source_size", "target", "epochs", F.coalesce("limit", F.lit(-1.0)).alias("limit"),
+        F.col("cut.key").alias("cut_key"), F.col("cut.share").alias("cut_share"))
 
 
 def mix_sources(docs: DataFrame, weights: list[float] = (5.0, 2.0, 1.0), seed: int = 17, with_text: bool = True) -> DataFrame:
     """``docs`` with a struct ``mix``: size, source_size, target and taken (words, repeats counted) of every row.
 
     Every row stays, also those of which nothing is taken. Null and empty texts
-    have size 0. The result depends on the rows alone, not on their order or partitions.
+    have size 0, and an empty table gives an empty one. The result depends on the rows alone, not on their order or
+    partitions; only which of several equal rows are taken depends on their places.
     """
-    draw, name = free_name(docs, "draw"), free_name(docs, "mix")
+    draw, name, goal = free_name(docs, "draw"), free_name(docs, "mix"), free_name(docs, "plan")
     drawn = docs.withColumn(draw, _draw(seed))
     if not with_text:
         drawn = cut_lineage(drawn.drop("text"), "mix-draws")
     plan = cut_lineage(plan_mix(cut_lineage(drawn.select("source", f"{draw}.*"), "mix-keys"), list(weights)).coalesce(1),
-                       "mix-plan").select(F.struct("*").alias("plan"))
-    size, key = F.col(draw)["size"], F.col(draw)["key"]
-    times = F.col("plan.epochs") + (key <= F.col("plan.limit")).cast("int")
-    taken = F.struct(size.alias("size"), F.col("plan.source_size").alias("source_size"),
-                     F.col("plan.target").alias("target"), (size * times).alias("taken"))
-    kept = [c for c in drawn.columns if c != draw]
-    return drawn.join(plan, drawn["source"].eqNullSafe(F.col("plan.source"))).select(
-        *[drawn[c] for c in kept], taken.alias(name))
+                       "mix-plan").select(F.struct("*").alias(goal))
+    size, key, of = F.col(draw)["size"], F.col(draw)["key"], F.col(goal)
+    # Multiples of the golden ratio fall evenly between 0 and 1, so any share of repeated rows is met closely.
+    turn = F.pmod(F.monotonically_increasing_id() * F.lit(0.6180339887498949), F.lit(1.0))
+    drawn = drawn.withColumn(draw, F.struct(size.alias("size"), key.alias("key"), turn.alias("turn")))
+    more = (key <= of["limit"]) | F.coalesce((key == of["cut_key"]) & (F.col(draw)["turn"] < of["cut_share"]), F.lit(False))
+    taken = F.struct(size.alias("size"), of["source_size"].alias("source_size"), of["target"].alias("target"),
+                     (size * (of["epochs"] + more.cast("int"))).alias("taken"))
+    return (drawn.join(plan, drawn["source"].eqNullSafe(of["source"]))
+            .withColumn(name, taken).drop(draw, goal))
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:

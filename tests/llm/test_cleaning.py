@@ -83,6 +83,27 @@ def test_benchmark_items_are_found(spark, data_root):
     assert benchmark_matches(rows, items.where("false")).count() == 0
 
 
+def test_short_edited_and_repetitive_items(spark):
+    # Made-up questions.
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "Who wrote “The Lost Harbour” in 1911, and why?"), (3, "0" * 100), (4, "?!"), (5, None),
+                                   (6, "Name the largest lake")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "so: what is 2 + 2 then"), (2, "somewhat is 2 20"), (3, 'who wrote "the lost harbour" in 1911 and why'),
+                                  (4, "0" * 1_000_000), (5, "0" * 99), (6, "name the\nlargest lake - name the largest lake"),
+                                  (7, "who wrote the last harbour in 1911 and why"), (8, "name the larger lake"), (9, None)],
+                                 "doc_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"], r["edits"]) for r in benchmark_matches(docs, items).collect()}
+    assert found == {(1, 1, 0), (3, 2, 0), (4, 3, 0), (6, 6, 0), (7, 2, 1)}
+    assert sorted(r["doc_id"] for r in drop_contaminated(docs, items).collect()) == [2, 5, 8, 9]
+
+
+def test_long_text_of_one_line(spark):
+    line = "The ferry leaves the northern pier at seven and returns before the evening tide. "
+    items = spark.createDataFrame([(1, line + "Passengers who miss it have to wait for a day or more.")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, line * 12_000), (2, line * 12_000 + "Passengers who miss it have to wait for a day or more.")],
+                                 "doc_id bigint, text string")
+    assert [r["doc_id"] for r in benchmark_matches(docs, items).collect()] == [2]
+
+
 def _plain_spans(text):
     digits = lambda m: re.sub("[^0-9]", "", m[0])
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(d[::-1])) % 10 == 0
@@ -158,6 +179,16 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.where("false")).count() == 0
 
 
+def test_mix_of_repeated_rows_and_clashing_columns(spark):
+    rows = [(1, "one two three", "a", i, "x", 1.0) for i in range(1000)] + [(i, "w " * 9, "b", i, None, None) for i in range(2, 1002)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, plan int, mix string, `limit.of` double")
+    found = mix_sources(docs)
+    assert found.columns == [*docs.columns, "mix_"]
+    sums = {r["source"]: r for r in found.groupBy("source").agg({"mix_.taken": "sum", "mix_.target": "max"}).toDF(
+        "source", "taken", "target").collect()}
+    assert len(sums) == 2 and all(abs(r["taken"] - r["target"]) <= 60 for r in sums.values())
+
+
 def test_pipeline_on_odd_tables(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = read_table(spark, folder, "documents")
