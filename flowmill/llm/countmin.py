@@ -41,23 +41,20 @@ def choose_bits(docs: DataFrame, text: str = "text", cells_a_byte: float = 1.3,
 
 def mark_repeated(docs: DataFrame, hashes: Callable[[TextBlock], np.ndarray], bits: int, text: str = "text") -> str:
     """Write the marks for ``hashes``, which gives each hash of a text once, and return their path."""
-    shift = np.uint64(64 - bits)
-    together = max(_HASHES_A_ROW << (bits - _SLICE_BITS), 1 << 18)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for _, block in text_blocks(batches, text):
-            waiting.append((hashes(block) >> shift).astype(np.uint32))
-            size += len(waiting[-1])
-            if size >= together:
-                yield _by_slice(np.concatenate(waiting))
-                waiting, size = [], 0
-        if size:
-            yield _by_slice(np.concatenate(waiting))
+        return _cells((hashes(block) for _, block in text_blocks(batches, text)), bits)
 
     return _write_marks(map_arrow(docs.select(text), count, "slice int, cells binary"))
 
 
+def mark_repeated_values(rows: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> str:
+    """Write the marks for ``hashes``, which gives the hashes of some rows, and return their path."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _cells(map(hashes, batches), bits)
+
+    return _write_marks(map_arrow(rows, count, "slice int, cells binary"))
+
+
 def mark_keys(keys: DataFrame, bits: int) -> str:
     """Write marks for every value of the only column of ``keys``, 64-bit hashes, and return their path."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,6 +84,20 @@ def _write_marks(counts: DataFrame) -> str:
     return path
 
 
+def _cells(hashes: Iterator[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """The cells of many hashes by slice, in rows of a good size."""
+    together = max(_HASHES_A_ROW << (bits - _SLICE_BITS), 1 << 18)
+    waiting, size = [], 0
+    for some in hashes:
+        waiting.append((some >> np.uint64(64 - bits)).astype(np.uint32))
+        size += len(waiting[-1])
+        if size >= together:
+            yield _by_slice(np.concatenate(waiting))
+            waiting, size = [], 0
+    if size:
+        yield _by_slice(np.concatenate(waiting))
+
+
 def _by_slice(cells: np.ndarray) -> pa.RecordBatch:
     cells.sort()
     slices = cells >> np.uint32(_SLICE_BITS)

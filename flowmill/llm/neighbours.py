@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmill.llm.components import connected_components
-from flowmill.llm.countmin import choose_bits, mark_repeated, maybe_repeated
+from flowmill.llm.countmin import choose_bits, mark_repeated, mark_repeated_values, maybe_repeated
 from flowmill.llm.tables import free_name, map_arrow, record_batch, whole_runs
 from flowmill.llm.textblocks import TextBlock, find_words, in_text_repeats, mix, text_blocks
 from flowmill.session import cut_lineage, read_table
@@ -112,21 +112,33 @@ def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
     """``(key, band, node, before)``: each set in the tiles of its first shared n-grams, for its own band and the next.
 
     ``before`` holds half of each of the two n-grams before ``key``, by which :func:`_close_pairs` knows that two sets
-    have met already.
+    have met already. Tiles that only one set is in are left out, but for a few that the sketch takes for larger.
     """
+    def keys_of(size: int, members: bytes) -> tuple[np.ndarray, int]:
+        common = _unpack(members)
+        return common[:len(common) + threshold * size // -100 + 1], int(_bands(size, threshold))
+
+    def names(first: np.ndarray, band: int) -> np.ndarray:
+        return np.concatenate([mix(first + np.uint64(band), 5), mix(first + np.uint64(band + 1), 5)])
+
+    def all_names(batch: pa.RecordBatch) -> np.ndarray:
+        sets = zip(batch["n_shingles"].to_pylist(), batch["members"].to_pylist())
+        return np.concatenate([np.empty(0, dtype=np.uint64), *[names(*keys_of(size, members)) for size, members in sets]])
+
+    bits = min(30, max(20, (4 * (sets.agg(F.sum("n_shared")).first()[0] or 0)).bit_length()))
+    marks = mark_repeated_values(sets.select("n_shingles", "members"), all_names, bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, bands, nodes, before = [], [], [], []
             for node, size, members in zip(*(batch[c].to_pylist() for c in ("node", "n_shingles", "members"))):
-                common = _unpack(members).view(np.int64)
-                first = common[:len(common) + threshold * size // -100 + 1]
-                band = int(_bands(size, threshold))
-                earlier = np.concatenate([[0, 0], first]).view(np.uint64)[:-1] >> np.uint64(32)
-                keys += [first, first]
-                before += [(earlier[1:] << np.uint64(32) | earlier[:-1]).view(np.int64)] * 2
-                bands.append(np.repeat([band, band + 1], len(first)))
-                nodes.append(np.full(2 * len(first), node))
+                first, band = keys_of(size, members)
+                shared = maybe_repeated(marks, bits, names(first, band))
+                earlier = np.concatenate([np.zeros(2, dtype=np.uint64), first])[:-1] >> np.uint64(32)
+                keys.append(np.tile(first.view(np.int64), 2)[shared])
+                before.append(np.tile((earlier[1:] << np.uint64(32) | earlier[:-1]).view(np.int64), 2)[shared])
+                bands.append(np.repeat([band, band + 1], len(first))[shared])
+                nodes.append(np.full(len(keys[-1]), node))
             if keys:
                 yield record_batch(key=np.concatenate(keys), band=np.concatenate(bands).astype(np.int32),
                                    node=np.concatenate(nodes), before=np.concatenate(before))
@@ -204,19 +216,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), decide, "a bigint, b bigint")
 
 
-def _close_pairs(rows: DataFrame, threshold: int, side: int) -> DataFrame:
+def _close_pairs(rows: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Pairs ``(a, b)`` of a tile that are in different groups and whose signatures allow a link, with their groups.
 
-    ``rows`` has key, band, node, before, component, n_shingles, n_shared and signature. A tile with
-    more than ``side`` sets is cut into chunks, and every two chunks meet in a square. Two sets often share many
+    ``rows`` has key, band, node, before, component and the number of chunks into which its tile is cut. Every two
+    chunks of a tile meet in a square. Signatures join last, so they are moved once. Two sets often share many
     tiles; all but the first of a run of tiles, and the second band of sizes, pass them over.
     """
     tile = ["key", "band"]
-    chunks = rows.groupBy(*tile).agg(F.ceil(F.count("*") / side).cast("int").alias("chunks"))
-    dealt = rows.join(chunks, tile).withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
+    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
     squares = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         *tile, F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"),
-        "chunk", "node", "before", "component", "n_shingles", "n_shared", "signature")
+        "chunk", "node", "before", "component").join(sets.select("node", "n_shingles", "n_shared", "signature"), "node")
     square = [*tile, "low", "high"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,10 +285,10 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
     groups = connected_components(starred)
     placed = tiles.select(*tile, "node", "before").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    open_tiles = placed.groupBy(*tile).agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
-        "least < most").select(*tile)
-    rest = placed.join(open_tiles, tile).join(sets.select("node", "n_shingles", "n_shared", "signature"), "node")
-    open_pairs = close = cut_lineage(_close_pairs(rest, threshold, side), "close-pairs")
+    open_tiles = placed.groupBy(*tile).agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.ceil(F.count("*") / side).cast("int").alias("chunks")).where("least < most").select(*tile, "chunks")
+    open_pairs = close = cut_lineage(_close_pairs(placed.join(open_tiles, tile), sets, threshold), "close-pairs")
     links = starred
     for turn in range(_TURNS):
         one = open_pairs.groupBy("group_b").agg(
