@@ -21,7 +21,7 @@ Tiles are cut into squares of bounded side, so no task holds a whole large tile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -70,12 +70,23 @@ def _unpack(members: bytes) -> np.ndarray:
     return wide.view(">u8").ravel().astype(np.uint64)
 
 
-def _signature(hashes: np.ndarray) -> bytes:
+def _signature(hashes: np.ndarray, bits: int = SIGNATURE_BITS) -> bytes:
     """Bit ``i`` tells whether an odd number of hashes fall on it, so each bit that differs needs a differing hash."""
-    counts = np.bincount((mix(hashes, 9) % np.uint64(SIGNATURE_BITS)).astype(np.int64), minlength=SIGNATURE_BITS)
+    counts = np.bincount((mix(hashes, 9) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
+def _fine_signature(hashes: np.ndarray) -> bytes:
+    """A signature with two to four bits for each hash, so that those of long texts tell as much as those of short ones."""
+    return _signature(hashes, max(8, 1 << (2 * len(hashes) - 1).bit_length()))
+
+
+def _bits_apart(x: bytes, y: bytes) -> int:
+    """The bits in which two fine signatures differ, after the wider one is folded to the width of the other."""
+    narrow, wide = sorted((np.frombuffer(x, dtype=np.uint8), np.frombuffer(y, dtype=np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(wide.reshape(-1, len(narrow)), axis=0) ^ narrow).sum(dtype=np.int64))
+
+
 def _sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     """For every row: set size, and for sets that may have links a name of the set and its shared n-grams in order."""
     def distinct(block: TextBlock) -> np.ndarray:
@@ -189,31 +200,39 @@ def _possible(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), bound, "a bigint, b bigint")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets reach the threshold, by exact intersection.
+def _pairs_that(fit: Callable[[int, int, bytes, bytes], bool], pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """The pairs ``(a, b)`` for which ``fit`` holds, given both set sizes and both values of ``column`` in ``sets``.
 
-    The pairs are written first: they are small beside the sets, and only sets that have a pair are moved.
+    The pairs are written first: they are small beside the values, and only values that have a pair are moved.
     """
     pairs = cut_lineage(pairs, "pairs-to-decide")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = []
-            for n, m, x, y in zip(*(batch[c].to_pylist() for c in ("size_a", "size_b", "set_a", "set_b"))):
-                x, y = _unpack(x), _unpack(y)
-                both = 0
-                if (100 + threshold) * min(len(x), len(y)) >= threshold * (n + m):
-                    merged = np.concatenate([x, y])
-                    merged.sort()
-                    both = int((merged[1:] == merged[:-1]).sum())
-                good.append(100 * both >= threshold * (n + m - both))
+            good = [fit(*row) for row in zip(*(batch[c].to_pylist() for c in ("total", "shared", "value_a", "value_b")))]
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
-                           F.col("members").alias(f"set_{name}")).join(pairs.select(name), name, "left_semi")
+        return sets.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("n_shared").alias(
+            f"shared_{name}"), F.col(column).alias(f"value_{name}")).join(pairs.select(name), name, "left_semi")
+
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", F.expr("size_a + size_b").alias("total"), F.expr("shared_a + shared_b").alias("shared"), "value_a", "value_b")
+    return map_arrow(both, decide, "a bigint, b bigint")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets reach the threshold, by exact intersection where fine signatures allow a link."""
+    def may_reach(total: int, shared: int, x: bytes, y: bytes) -> bool:
+        return (100 + threshold) * (shared - _bits_apart(x, y)) >= 2 * threshold * total
+
+    def reach(total: int, shared: int, x: bytes, y: bytes) -> bool:
+        merged = np.concatenate([_unpack(x), _unpack(y)])
+        merged.sort()
+        both = int((merged[1:] == merged[:-1]).sum())
+        return 100 * both >= threshold * (total - both)
 
-    return map_arrow(pairs.join(side("a"), "a").join(side("b"), "b"), decide, "a bigint, b bigint")
+    return _pairs_that(reach, _pairs_that(may_reach, pairs, sets, "fine_signature"), sets, "members")
 
 
 def _close_pairs(rows: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -268,12 +287,13 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
         for batch in batches:
             sets = [_unpack(m) for m in batch["members"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([len(x) for x in sets], pa.int64()),
-                                              pa.array([_signature(x) for x in sets], pa.binary())],
-                                             names=[*batch.schema.names, "n_shared", "signature"])
+                                              pa.array([_signature(x) for x in sets], pa.binary()),
+                                              pa.array([_fine_signature(x) for x in sets], pa.binary())],
+                                             names=[*batch.schema.names, "n_shared", "signature", "fine_signature"])
 
     unique = rows.where("node is not null").select("node", "n_shingles", "members").dropDuplicates(["node"])
     sets = cut_lineage(map_arrow(unique, sign, "node bigint, n_shingles bigint, members binary, n_shared bigint, "
-                                             "signature binary"),
+                                             "signature binary, fine_signature binary"),
                        "unique-sets")
     tile = ["key", "band"]
     tiles = _tiles(sets, threshold)

@@ -5,10 +5,11 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from flowmill.llm.components import connected_components
-from flowmill.llm.neighbours import keep_one_of_each_group, near_duplicate_groups
+from flowmill.llm.neighbours import _bits_apart, _fine_signature, keep_one_of_each_group, near_duplicate_groups
 from flowmill.llm.passages import remove_repeated_passages
 from flowmill.llm.strings import remove_repeated_strings
 from flowmill.session import read_table
@@ -86,6 +87,14 @@ def test_one_row_of_each_group_stays(spark):
     assert keep_one_of_each_group(docs.where("false")).count() == 0
 
 
+def test_fine_signatures_never_exceed_the_difference():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        pool = rng.integers(0, 2**63, 400).astype(np.uint64)
+        x, y = (rng.choice(pool, rng.integers(1, 400), replace=False) for _ in range(2))
+        assert _bits_apart(_fine_signature(x), _fine_signature(y)) <= len(np.setxor1d(x, y))
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
