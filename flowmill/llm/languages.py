@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmill.llm.tables import map_arrow, record_batch
@@ -63,10 +63,9 @@ class _Features:
 class LanguageModel:
     """Log frequencies by language of words (level 0) and character n-grams (their length), as sorted tables."""
 
-    def __init__(self, languages: list[str], rows: list[tuple[int, int, int, int]]):
-        """``rows``: level, hash, language number, count."""
+    def __init__(self, languages: list[str], level: np.ndarray, key: np.ndarray, lang: np.ndarray, count: np.ndarray):
+        """Each place of the four arrays holds a level, a hash, a language number and how often that language has it."""
         self.languages, self.tables = languages, {}
-        level, key, lang, count = (np.array(c, dtype=np.int64) for c in (zip(*rows) if rows else ((),) * 4))
         for n in range(LONGEST + 1):
             own = level == n
             keys, place = np.unique(key[own].view(np.uint64), return_inverse=True)
@@ -109,16 +108,17 @@ class LanguageModel:
         return scores.argmax(axis=1), weights.max(axis=1) / weights.sum(axis=1)
 
 
-def fit_languages(docs: DataFrame, texts_a_language: int = 1500, entries: int = 150_000) -> LanguageModel:
+def fit_languages(docs: DataFrame, texts_a_language: int = 1500, entries: int = 100_000) -> LanguageModel:
     """A model from ``text`` and ``lang`` of ``docs``; rows without either are left out.
 
-    Of words and of each length of n-grams, the most frequent ``entries`` by language are kept.
+    Of words and of each length of n-grams, the most frequent ``entries`` of every language are kept, so that
+    languages don't crowd each other out.
     """
     labelled = docs.where("text is not null and lang is not null").select(F.lower("text").alias("text"), "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], [])
+        return LanguageModel([], *np.empty((4, 0), dtype=np.int64))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_a_language / sizes[lang]))])
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -141,11 +141,9 @@ def fit_languages(docs: DataFrame, texts_a_language: int = 1500, entries: int =
 
     counts = map_arrow(chosen, count, "level int, key bigint, lang int, n bigint").groupBy("level", "key", "lang").agg(
         F.sum("n").alias("n"))
-    rows = []
-    for level in range(LONGEST + 1):
-        most = counts.where(F.col("level") == level).orderBy(F.desc("n"), "key", "lang").limit(entries).toPandas()
-        rows += list(most.itertuples(index=False, name=None))
-    return LanguageModel(languages, rows)
+    by_frequency = Window.partitionBy("level", "lang").orderBy(F.desc("n"), "key")
+    most = counts.withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") <= entries).toPandas()
+    return LanguageModel(languages, *(most[c].to_numpy(np.int64) for c in ("level", "key", "lang", "n")))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -81,3 +81,11 @@ def test_languages_of_odd_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     untrained = identify_languages(spark.createDataFrame(texts, "doc_id bigint, text string"), fit_languages(labelled.where("false")))
     assert {r["lang_pred"] for r in untrained.collect()} == {"und"}
+
+
+def test_frequent_languages_leave_room_for_others(spark):
+    texts = [(" ".join(["wortreich"] * 30 + ["vielfalt"] * 20), "de")] * 20 + [("quiet river", "en")]
+    model = fit_languages(spark.createDataFrame(texts, "text string, lang string"), entries=2)
+    assert len(model.tables[0][0]) == 4
+    found = identify_languages(spark.createDataFrame([(1, "river quiet"), (2, "vielfalt")], "doc_id bigint, text string"), model)
+    assert {r["doc_id"]: r["lang_pred"] for r in found.collect()} == {1: "en", 2: "de"}
