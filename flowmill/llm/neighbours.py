@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowmill.llm.components import connected_components
+from flowmill.llm.components import between_groups, connected_components, merge_groups
 from flowmill.llm.countmin import choose_bits, mark_repeated, mark_repeated_values, maybe_repeated
 from flowmill.llm.tables import free_name, map_arrow, record_batch, whole_runs
 from flowmill.llm.textblocks import TextBlock, find_words, in_text_repeats, mix, text_blocks
@@ -301,27 +301,21 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
     tiles = cut_lineage(tiles.join(pivots.select(*tile, "pivot"), tile), "tiles")
     to_pivots = tiles.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     nearest = _possible(to_pivots, sets, threshold).groupBy("b").agg(F.min("a").alias("a"))
-    starred = cut_lineage(_linked(nearest, sets, threshold), "links-to-pivots")
-    groups = connected_components(starred)
+    groups = connected_components(_linked(nearest, sets, threshold))
     placed = tiles.select(*tile, "node", "before").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     open_tiles = placed.groupBy(*tile).agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.ceil(F.count("*") / side).cast("int").alias("chunks")).where("least < most").select(*tile, "chunks")
     open_pairs = close = cut_lineage(_close_pairs(placed.join(open_tiles, tile), sets, threshold), "close-pairs")
-    links = starred
     for turn in range(_TURNS):
         one = open_pairs.groupBy("group_b").agg(
             F.min(F.struct(F.xxhash64("a", "b", F.lit(turn)), "a", "b")).alias("pair")).select("pair.a", "pair.b")
-        links = cut_lineage(links.unionByName(_linked(one, sets, threshold)), "links-between-groups")
-        groups = connected_components(links)
-        sides = [groups.select(F.col("node").alias(x), F.col("component").alias(f"now_{x}")) for x in ("a", "b")]
-        now = [F.coalesce(f"now_{x}", x) for x in ("a", "b")]
-        open_pairs = close.join(sides[0], "a", "left").join(sides[1], "b", "left").where(now[0] != now[1]).select(
-            "a", "b", F.least(*now).alias("group_a"), F.greatest(*now).alias("group_b"))
-    links = links.unionByName(_linked(open_pairs.select("a", "b"), sets, threshold))
-    return rows.select("doc_id", "text_key", "n_shingles", "node").join(
-        connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
+        groups = merge_groups(groups, _linked(one, sets, threshold))
+        open_pairs = between_groups(close, groups)
+    groups = merge_groups(groups, _linked(open_pairs.select("a", "b"), sets, threshold))
+    return rows.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")).drop("node")
 
 
 def near_duplicate_groups(docs: DataFrame, size: int = 5, threshold: int = 75, side: int = 2048) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from flowmill.llm.components import connected_components
+from flowmill.llm.components import connected_components, merge_groups
 from flowmill.llm.neighbours import _bits_apart, _fine_signature, keep_one_of_each_group, near_duplicate_groups
 from flowmill.llm.passages import remove_repeated_passages
 from flowmill.llm.strings import remove_repeated_strings
@@ -101,6 +101,14 @@ def test_components(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 140)}
 
 
+def test_merged_groups(spark):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], "node bigint, component bigint")
+    links = [(6, 2), (2, 1), (4, 6), (10, 11), (12, 12)]
+    found = merge_groups(groups, spark.createDataFrame(links, "a bigint, b bigint"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (4, 1), (5, 1), (6, 1), (8, 8), (9, 8), (10, 10), (11, 10)]
+    assert merge_groups(groups, found.where("false").toDF("a", "b")).count() == 6
+
+
 def _plain_passages(rows, size=13):
     words = [(text or "").encode().split() for _, text in rows]
     order = [2**63 if i is None else i for i, _ in rows]
