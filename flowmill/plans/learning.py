@@ -172,11 +172,14 @@ def credit_risk_forest(spark: SparkSession, folder: str, seed: int = 5043, out:
 
 
 def credit_forest_cv(spark: SparkSession, folder: str, seed: int = 5043) -> DataFrame:
-    """Choose forest settings by 2-fold cross-validation (AUC) over 16 combinations."""
+    """Choose forest settings by 2-fold cross-validation (AUC) over 16 combinations.
+
+    Every row keeps its place in each growing tree, so that a level costs one step and not a walk from the root.
+    """
     data, _ = credit_model_data(spark, folder)
     train, test = data.randomSplit([0.7, 0.3], seed)
     train = train.cache()
-    forest = RandomForestClassifier(featureSubsetStrategy="auto", seed=seed)
+    forest = RandomForestClassifier(featureSubsetStrategy="auto", seed=seed, cacheNodeIds=True, checkpointInterval=-1)
     grid = (ParamGridBuilder().addGrid(forest.maxBins, [25, 31]).addGrid(forest.maxDepth, [5, 10])
             .addGrid(forest.numTrees, [20, 60]).addGrid(forest.impurity, ["entropy", "gini"]).build())
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowmill.functions.binary import dotted_ipv4
 from flowmill.functions.text import tokens
 from flowmill.operators.fold import delta_trigger_max
-from flowmill.operators.ingest import decode_frames, encode_frames, parse_sensor_lines, parse_ticks
+from flowmill.operators.ingest import decode_frames, encode_frames, parse_credit, parse_sensor_lines, parse_ticks
 from flowmill.operators.iterate import iterate_pairs
 from flowmill.operators.relational import expand_range, grid_counts, subtract_keep_duplicates
 from flowmill.operators.state_machine import check_transitions
@@ -160,3 +160,16 @@ def test_word_tokens_split_accents_and_keep_underscores(spark):
     df = spark.createDataFrame([("Ação_1 über-cool ẞtraße 42",)], "line string")
     assert df.select(tokens("line", "word").alias("t")).collect()[0].t == ["a", "o_1", "ber", "cool", "tra", "e",
                                                                            "42"]
+
+
+def test_credit_fields_are_checked_once(spark):
+    """One number test serves all fields of a line; invalid lines have no fields. The lines are made up."""
+    fields = [str(i) for i in range(1, 22)]
+    lines = [",".join(fields), ",".join(fields[:-1]), ",".join([*fields, "22"]), ",".join([*fields[:-1], "x"]), None]
+    parsed = parse_credit(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    rows = {r.line: r for r in parsed.collect()}
+    assert [rows[line].is_valid for line in lines] == [True, False, False, False, False]
+    good = rows[lines[0]]
+    assert (good.creditability, good.balance, good.duration, good.foreign) == (1, 1, 3, 20)
+    assert all(rows[line].creditability is None and rows[line].foreign is None for line in lines[1:])
