@@ -1,7 +1,7 @@
 """Vectorised words over Arrow text columns.
 
 Operators that read every word of every text share this module. A text column
-is taken as raw UTF-8 bytes, in blocks of a few megabytes, and words, their
+is taken as raw UTF-8 bytes, in blocks of a quarter of a megabyte, and words, their
 hashes and windows of words are found with array operations on the whole
 block, never with a Python loop over words.
 
@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 
 from flowmill.llm.tables import LatestResult
 
-BLOCK_BYTES = 1_000_000
+#: Operators hold some ten 64-bit values for each byte of a block, and an executor has several workers at once.
+BLOCK_BYTES = 250_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -48,7 +49,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _powers_for(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(1 << 20, 1 << size.bit_length()))
+    return _powers(max(1 << 18, 1 << size.bit_length()))
 
 
 @dataclass

@@ -3,15 +3,18 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowmill.llm.components import connected_components, merge_groups
 from flowmill.llm.neighbours import _bits_apart, _fine_signature, keep_one_of_each_group, near_duplicate_groups
 from flowmill.llm.passages import remove_repeated_passages
-from flowmill.llm.strings import remove_repeated_strings
+from flowmill.llm.strings import find_stretches, remove_repeated_strings
+from flowmill.llm.textblocks import text_blocks
 from flowmill.session import read_table
 from tests.llm.small import ODD_TEXTS, lower_ascii
 
@@ -178,3 +181,18 @@ def test_surroundings_of_a_shared_string_are_not_gathered(spark):
     assert sorted((r["doc_id"], hashlib.sha256(r["kept"]).hexdigest(), *r[2:]) for r in found.collect()) == _plain_strings(rows, 40)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "RepartitionByExpression [key#" in line]
+
+
+def test_memory_does_not_follow_the_batch():
+    """The search for repeated strings holds far less than the 64-bit values of a whole batch."""
+    letters = random.Random(4)
+    texts = ["".join(letters.choices("abcdefgh ", k=2_000)) for _ in range(1_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    try:
+        for _, block in text_blocks([batch]):
+            find_stretches(block, 200)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 40_000_000
