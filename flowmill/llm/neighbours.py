@@ -8,8 +8,9 @@ of their union. The join works in four steps.
    are taken together.
 2. Linked sets have similar sizes and share one of their first n-grams in hash
    order. Sets are dealt into tiles by such an n-gram and a band of sizes.
-3. One set of each tile is its pivot. Every set is compared with one pivot that its
-   signature allows. This settles large groups of near copies with one comparison each.
+3. The most typical set of each tile is its pivot: the one with the smallest share of n-grams that no other document
+   has. Every set is compared with one pivot that its signature allows. This settles large groups of near copies with
+   one comparison each, as most copies are closer to the common text than to each other.
 4. Sets of a tile that are not yet in one group are compared by bitmap
    signatures. The bits in which two signatures differ bound the overlap from
    above; pairs that may still reach the threshold are decided by exact
@@ -25,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowmill.llm.components import between_groups, connected_components, merge_groups
@@ -119,42 +120,57 @@ def _sets(docs: DataFrame, size: int, threshold: int) -> DataFrame:
     return cut_lineage(map_arrow(keyed, describe, "doc_id bigint, text_key bigint, n_shingles bigint, node bigint, members binary"), "shingle-sets")
 
 
-def _tiles(sets: DataFrame, threshold: int) -> DataFrame:
-    """``(key, band, node, before)``: each set in the tiles of its first shared n-grams, for its own band and the next.
+def _first_ngrams(sets: DataFrame, threshold: int, label: Column) -> DataFrame:
+    """``(node, n_shingles, first, label)``: the first shared n-grams of each set, of which any two linked sets share one."""
+    length = F.expr(f"int(6 * (n_shared + 1 - ({threshold} * n_shingles + 99) div 100))")
+    return sets.select("node", "n_shingles", F.substring("members", F.lit(1), length).alias("first"), label.alias("label"))
 
-    ``before`` holds half of each of the two n-grams before ``key``, by which :func:`_close_pairs` knows that two sets
-    have met already. Tiles that only one set is in are left out, but for a few that the sketch takes for larger.
-    """
-    def keys_of(size: int, members: bytes) -> tuple[np.ndarray, int]:
-        common = _unpack(members)
-        return common[:len(common) + threshold * size // -100 + 1], int(_bands(size, threshold))
 
+def _tiles(sets: DataFrame, threshold: int) -> Callable[[DataFrame], DataFrame]:
+    """A function from rows of :func:`_first_ngrams` to ``(key, band, node, before, label)``.
+
+    It deals each set into the tiles of its first shared n-grams, for its own band and the next. ``before`` holds half of
+    each of the two n-grams before ``key``, by which :func:`_close_pairs` knows that two sets have met already. Tiles that
+    only one of ``sets`` is in are left out, but for a few that the sketch takes for larger.
+    """
     def names(first: np.ndarray, band: int) -> np.ndarray:
         return np.concatenate([mix(first + np.uint64(band), 5), mix(first + np.uint64(band + 1), 5)])
 
     def all_names(batch: pa.RecordBatch) -> np.ndarray:
-        sets = zip(batch["n_shingles"].to_pylist(), batch["members"].to_pylist())
-        return np.concatenate([np.empty(0, dtype=np.uint64), *[names(*keys_of(size, members)) for size, members in sets]])
+        rows = zip(batch["n_shingles"].to_pylist(), batch["first"].to_pylist())
+        return np.concatenate([np.empty(0, dtype=np.uint64), *[names(_unpack(x), int(_bands(size, threshold))) for size, x in rows]])
 
     bits = min(30, max(20, (4 * (sets.agg(F.sum("n_shared")).first()[0] or 0)).bit_length()))
-    marks = mark_repeated_values(sets.select("n_shingles", "members"), all_names, bits)
+    marks = mark_repeated_values(_first_ngrams(sets, threshold, F.lit(0)).select("n_shingles", "first"), all_names, bits)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, bands, nodes, before = [], [], [], []
-            for node, size, members in zip(*(batch[c].to_pylist() for c in ("node", "n_shingles", "members"))):
-                first, band = keys_of(size, members)
+            keys, bands, before, counts = [], [], [], []
+            for size, members in zip(batch["n_shingles"].to_pylist(), batch["first"].to_pylist()):
+                first, band = _unpack(members), int(_bands(size, threshold))
                 shared = maybe_repeated(marks, bits, names(first, band))
                 earlier = np.concatenate([np.zeros(2, dtype=np.uint64), first])[:-1] >> np.uint64(32)
                 keys.append(np.tile(first.view(np.int64), 2)[shared])
                 before.append(np.tile((earlier[1:] << np.uint64(32) | earlier[:-1]).view(np.int64), 2)[shared])
                 bands.append(np.repeat([band, band + 1], len(first))[shared])
-                nodes.append(np.full(len(keys[-1]), node))
+                counts.append(len(keys[-1]))
             if keys:
-                yield record_batch(key=np.concatenate(keys), band=np.concatenate(bands).astype(np.int32),
-                                   node=np.concatenate(nodes), before=np.concatenate(before))
+                node, label = (np.repeat(batch[c].to_numpy(), counts) for c in ("node", "label"))
+                yield record_batch(key=np.concatenate(keys), band=np.concatenate(bands).astype(np.int32), node=node,
+                                   before=np.concatenate(before), label=label)
+
+    return lambda rows: map_arrow(rows, deal, "key bigint, band int, node bigint, before bigint, label bigint")
+
+
+def _typical_first() -> Column:
+    """Grows with the share of n-grams that only this set has; the name of the set decides between equal shares."""
+    return F.expr("shiftleft(63 * (n_shingles - n_shared) div n_shingles, 57) + shiftrightunsigned(node, 7)")
+
 
-    return map_arrow(sets.select("node", "n_shingles", "members"), deal, "key bigint, band int, node bigint, before bigint")
+def _pivots(tiles: DataFrame) -> DataFrame:
+    """``(key, band, pivot)`` for tiles of several sets: the set with the least ``label``."""
+    return tiles.groupBy("key", "band").agg(F.min_by("node", "label").alias("pivot"), F.count("*").alias("sets")).where(
+        "sets > 1").drop("sets")
 
 
 def _bands(sizes: np.ndarray, threshold: int) -> np.ndarray:
@@ -296,9 +312,9 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
                                              "signature binary, fine_signature binary"),
                        "unique-sets")
     tile = ["key", "band"]
-    tiles = _tiles(sets, threshold)
-    pivots = tiles.groupBy(*tile).agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    tiles = cut_lineage(tiles.join(pivots.select(*tile, "pivot"), tile), "tiles")
+    deal = _tiles(sets, threshold)
+    tiles = deal(_first_ngrams(sets, threshold, _typical_first()))
+    tiles = cut_lineage(tiles.drop("label").join(_pivots(tiles), tile), "tiles")
     to_pivots = tiles.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     nearest = _possible(to_pivots, sets, threshold).groupBy("b").agg(F.min("a").alias("a"))
     groups = connected_components(_linked(nearest, sets, threshold))

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 
 from flowmill.llm.components import connected_components, merge_groups
-from flowmill.llm.neighbours import _bits_apart, _fine_signature, keep_one_of_each_group, near_duplicate_groups
+from flowmill.llm.neighbours import (_bits_apart, _fine_signature, _pivots, _typical_first, keep_one_of_each_group,
+                                     near_duplicate_groups)
 from flowmill.llm.passages import remove_repeated_passages
 from flowmill.llm.strings import find_stretches, remove_repeated_strings
 from flowmill.llm.textblocks import text_blocks
@@ -74,6 +75,14 @@ def test_groups_of_near_copies(spark, side):
     assert sorted((_id(r["doc_id"]), r["n_shingles"], _id(r["component_id"])) for r in found.collect()) == _plain_groups(rows)
 
 
+def test_pivots_are_typical_sets(spark):
+    """Of each tile, the set with the smallest share of n-grams of its own, whatever the names of the sets."""
+    sets = [(1, "x", 100, 80), (-7, "x", 100, 90), (3, "x", 200, 199), (4, "y", 50, 50), (-5, "y", 50, 40), (6, "z", 9, 9)]
+    tiles = spark.createDataFrame(sets, "node bigint, key string, n_shingles bigint, n_shared bigint").selectExpr(
+        "*", "1 as band").withColumn("label", _typical_first())
+    assert {r["key"]: r["pivot"] for r in _pivots(tiles).collect()} == {"x": 3, "y": 4}
+
+
 def test_groups_of_documents(spark, data_root):
     docs = _documents(spark, data_root, "sf0.01")
     found = near_duplicate_groups(docs).collect()
