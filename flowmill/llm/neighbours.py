@@ -314,12 +314,13 @@ def _grouped(docs: DataFrame, size: int, threshold: int, side: int) -> DataFrame
     tile = ["key", "band"]
     deal = _tiles(sets, threshold)
     tiles = deal(_first_ngrams(sets, threshold, _typical_first()))
-    tiles = cut_lineage(tiles.drop("label").join(_pivots(tiles), tile), "tiles")
-    to_pivots = tiles.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    to_pivots = tiles.select(*tile, "node").join(_pivots(tiles), tile).where("node != pivot").select(
+        F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     nearest = _possible(to_pivots, sets, threshold).groupBy("b").agg(F.min("a").alias("a"))
     groups = connected_components(_linked(nearest, sets, threshold))
-    placed = tiles.select(*tile, "node", "before").join(groups, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    # Sets are dealt again with their groups: they are far fewer rows to join than their tiles.
+    placed = deal(_first_ngrams(sets.join(groups, "node", "left"), threshold, F.coalesce("component", "node"))).withColumnRenamed(
+        "label", "component")
     open_tiles = placed.groupBy(*tile).agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.ceil(F.count("*") / side).cast("int").alias("chunks")).where("least < most").select(*tile, "chunks")
